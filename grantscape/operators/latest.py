@@ -23,7 +23,9 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LAN
     picked = df.groupBy(*[F.col(k) for k in keys]).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_latest")
     )
-    return picked.select([F.col("_latest")[c].alias(c) for c in cols])
+    # Key columns come straight from the grouping, so the result is known to be
+    # hash-partitioned by them and later per-key work needs no new shuffle.
+    return picked.select([F.col(c) if c in keys else F.col("_latest")[c].alias(c) for c in cols])
 
 
 def union_parts(parts: Sequence[DataFrame]) -> DataFrame:
