@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscape import storage
-from grantscape.operators import entities, lexicon as lex, rake, vectors
+from grantscape.operators import entities, lexicon as lex, rake, vectors, yake
 from grantscape.operators.batches import assign_batches, write_batches
 from grantscape.operators.tokens import empty_for_missing, project_documents, stop_terms, tokenize
 from grantscape.plans import inputs
@@ -66,6 +66,11 @@ def entity_table(ti: TextInputs, confidence: float = 0.5, min_support: int = 200
     return empty_for_missing(ti.ids, kw, "dbp_keywords").withColumnRenamed("id", "project_id")
 
 
+def yake_table(ti: TextInputs) -> DataFrame:
+    kw = yake.yake_keywords(ti.tokens, ti.stops)
+    return empty_for_missing(ti.ids, kw, "yake_keywords").withColumnRenamed("id", "project_id")
+
+
 def embedding_table(ti: TextInputs) -> DataFrame:
     terms = vectors.kept_terms(ti.tokens, ti.stops)
     pooled = vectors.pooled_vectors(terms, _vectors(ti))
@@ -105,6 +110,12 @@ def annotate_rake(spark: SparkSession, base_dir: str) -> DataFrame:
     return storage.materialize(rake_table(text_inputs(spark, base_dir)), path)
 
 
+def annotate_statistical_keyphrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best 20 statistical (YAKE) keyphrases of up to three words per project, written as Parquet."""
+    path = storage.new_run_dir(spark, "annotate_statistical_keyphrases") + "/yake_keywords"
+    return storage.materialize(yake_table(text_inputs(spark, base_dir)), path)
+
+
 def rake_top5(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best RAKE keyphrases of each current project with rank and score."""
     ti = text_inputs(spark, base_dir)
@@ -166,3 +177,39 @@ def export_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     path = storage.new_run_dir(spark, "export_batches") + "/projects"
     write_batches(table, path)
     return spark.read.parquet(path).select("project_id", "batch")
+
+
+def annotate_all(ti: TextInputs, out_dir: str) -> DataFrame:
+    """Run the four extractors over one token table and write four annotation tables.
+
+    Entity, RAKE and statistical keyphrases are written as Parquet; vector
+    keyphrases in batches of 100 projects by id.  Returns the four lists side by
+    side, one row per project, read back from what was written.
+    """
+    spark = ti.spark
+    entity_table(ti).write.parquet(f"{out_dir}/entity_keywords")
+    rake_table(ti).write.parquet(f"{out_dir}/rake_keywords")
+    yake_table(ti).write.parquet(f"{out_dir}/statistical_keywords")
+    write_batches(assign_batches(vector_keyphrase_table(ti), "project_id"), f"{out_dir}/vector_keywords")
+    d = spark.read.parquet(f"{out_dir}/entity_keywords")
+    r = spark.read.parquet(f"{out_dir}/rake_keywords")
+    y = spark.read.parquet(f"{out_dir}/statistical_keywords")
+    v = spark.read.parquet(f"{out_dir}/vector_keywords").select("project_id", "keybert_keywords")
+    return d.join(r, "project_id").join(y, "project_id").join(v, "project_id").select(
+        "project_id", "dbp_keywords", "rake_keywords", "yake_keywords", "keybert_keywords")
+
+
+def annotate_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All four extractors over the current projects, tokenising each text once."""
+    ti = text_inputs(spark, base_dir, persist_tokens=True)
+    return annotate_all(ti, storage.new_run_dir(spark, "annotate_corpus"))
+
+
+def collect_and_annotate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collect the projects endpoint from raw pages, then annotate the collected projects."""
+    from grantscape.plans.collect import collect_endpoint
+
+    out = storage.new_run_dir(spark, "collect_and_annotate")
+    projects, _ = collect_endpoint(read_table(spark, base_dir, "api_pages"), "projects", f"{out}/collected")
+    ti = text_inputs(spark, base_dir, projects, persist_tokens=True)
+    return annotate_all(ti, f"{out}/annotations")
