@@ -11,14 +11,17 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
-def _nfc(s: pd.Series) -> pd.Series:
+def _nfc_batch(s: pd.Series) -> pd.Series:
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else None)
 
 
+_nfc = pandas_udf(_nfc_batch, T.StringType())
+
+
 def nfc(col: Column) -> Column:
     """``col`` in Unicode normal form C; null stays null."""
     return _nfc(col)
