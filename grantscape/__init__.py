@@ -16,4 +16,15 @@ Layout:
 * ``streaming`` -- Structured Streaming versions of the incremental jobs.
 """
 
+import sys
+
+try:
+    # Ship this package's functions to Python workers by value, so vectorised
+    # UDFs work on executors where the package is not installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
