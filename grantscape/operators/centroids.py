@@ -1,0 +1,99 @@
+"""A centroid (Rocchio) text classifier written as joins and aggregates.
+
+Documents become L2-normalised TF-IDF vectors stored as ``(doc, term, w)``
+rows.  A label's centroid is the weighted mean of its training documents'
+vectors, normalised; a document's score for a label is the dot product with
+the centroid, computed by joining on ``term``.  A document takes every label
+scoring at least ``ratio`` times its best score, the ratio being chosen on the
+training documents to maximise micro-averaged F1 over a fixed grid.
+
+Training and scoring are each a handful of shuffles whatever the number of
+labels; the model is three small tables (idf, centroids, ratio).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+RATIOS = (1.0, 0.95, 0.9, 0.85, 0.8, 0.75, 0.7, 0.6, 0.5)
+
+
+def doc_terms(docs: DataFrame, stops: DataFrame) -> DataFrame:
+    """``(doc, term, tf)`` from ``(doc, text)``: lower-cased word tokens of 2+ characters, minus stop words."""
+    from grantscape.functions.text import word_tokens
+
+    t = docs.select("doc", F.explode(word_tokens(F.col("text"))).alias("term")).filter(F.length("term") >= 2)
+    t = t.join(stops.select(F.col("term").alias("_s")), F.col("term") == F.col("_s"), "left_anti")
+    return t.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def _unit(rows: DataFrame, key: str) -> DataFrame:
+    norms = rows.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_n"))
+    return rows.join(norms, key).select(key, "term", (F.col("w") / F.col("_n")).alias("w"))
+
+
+@dataclass
+class CentroidModel:
+    idf: DataFrame        # (term, idf)
+    centroids: DataFrame  # (label, term, w)
+    ratio: float
+
+    def save(self, path: str) -> None:
+        self.idf.write.parquet(f"{path}/idf")
+        self.centroids.write.parquet(f"{path}/centroids")
+        self.idf.sparkSession.createDataFrame([(self.ratio,)], "ratio double").write.parquet(f"{path}/ratio")
+
+
+def vectors(terms: DataFrame, idf: DataFrame) -> DataFrame:
+    """``(doc, term, w)`` unit TF-IDF rows."""
+    return _unit(terms.join(idf, "term").select("doc", "term", (F.col("tf") * F.col("idf")).alias("w")), "doc")
+
+
+def scores(vecs: DataFrame, centroids: DataFrame) -> DataFrame:
+    """``(doc, label, score)``: dot product of each document with each centroid sharing a term."""
+    c = centroids.select("label", "term", F.col("w").alias("cw"))
+    return vecs.join(c, "term").groupBy("doc", "label").agg(F.sum(F.col("w") * F.col("cw")).alias("score"))
+
+
+def pick(scored: DataFrame, ratio: float) -> DataFrame:
+    """Labels scoring at least ``ratio`` times the document's best score."""
+    best = F.max("score").over(Window.partitionBy("doc"))
+    return scored.withColumn("_best", best).filter(
+        (F.col("score") > 0) & (F.col("score") >= F.col("_best") * ratio)).drop("_best")
+
+
+def micro_f1(predicted: DataFrame, truth: DataFrame) -> float:
+    """Micro-averaged F1 of ``(doc, label)`` predictions against ``(doc, label)`` truth."""
+    tp = predicted.select("doc", "label").join(truth.select("doc", "label").distinct(), ["doc", "label"]).count()
+    n_pred = predicted.select("doc", "label").distinct().count()
+    n_true = truth.select("doc", "label").distinct().count()
+    return 0.0 if tp == 0 else 2 * tp / (n_pred + n_true)
+
+
+def train(terms: DataFrame, labels: DataFrame) -> CentroidModel:
+    """Fit on ``terms`` ``(doc, term, tf)`` and ``labels`` ``(doc, label, weight)``."""
+    docs = labels.select("doc").distinct()
+    train_terms = terms.join(docs, "doc", "left_semi")
+    n = docs.count()
+    idf = train_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")).select(
+        "term", (F.log((F.lit(n) + 1) / (F.col("df") + 1)) + 1).alias("idf"))
+    vecs = vectors(train_terms, idf)
+    weighted = vecs.join(labels, "doc").groupBy("label", "term").agg(F.sum(F.col("w") * F.col("weight")).alias("w"))
+    centroids = _unit(weighted, "label")
+    from grantscape import storage
+
+    scored = storage.checkpointed(scores(vecs, centroids))
+    best_ratio, best_f1 = RATIOS[0], -1.0
+    for r in RATIOS:
+        f1 = micro_f1(pick(scored, r), labels)
+        if f1 > best_f1:
+            best_ratio, best_f1 = r, f1
+    return CentroidModel(idf, centroids, best_ratio)
+
+
+def predict(model: CentroidModel, terms: DataFrame) -> DataFrame:
+    """``(doc, label, score)`` chosen for every document in ``terms``."""
+    return pick(scores(vectors(terms, model.idf), model.centroids), model.ratio)
