@@ -73,6 +73,26 @@ def micro_f1(predicted: DataFrame, truth: DataFrame) -> float:
     return 0.0 if tp == 0 else 2 * tp / (n_pred + n_true)
 
 
+def best_ratio(scored: DataFrame, truth: DataFrame, ratios=RATIOS) -> tuple[float, float]:
+    """The ratio of ``RATIOS`` giving the best micro-F1 on ``scored`` training documents, in one pass."""
+    t = truth.select("doc", "label").distinct().withColumn("_true", F.lit(True))
+    rel = scored.withColumn("_rel", F.col("score") / F.max("score").over(Window.partitionBy("doc"))).join(
+        t, ["doc", "label"], "left")
+    positive = F.col("score") > 0
+    aggs = []
+    for i, r in enumerate(ratios):
+        hit = positive & (F.col("_rel") >= r)
+        aggs += [F.count_if(hit).alias(f"p{i}"), F.count_if(hit & F.col("_true").isNotNull()).alias(f"t{i}")]
+    row = rel.agg(*aggs).first()
+    n_true = t.count()
+    best = (ratios[0], -1.0)
+    for i, r in enumerate(ratios):
+        f1 = 0.0 if row[f"t{i}"] == 0 else 2 * row[f"t{i}"] / (row[f"p{i}"] + n_true)
+        if f1 > best[1]:
+            best = (r, f1)
+    return best
+
+
 def train(terms: DataFrame, labels: DataFrame) -> CentroidModel:
     """Fit on ``terms`` ``(doc, term, tf)`` and ``labels`` ``(doc, label, weight)``."""
     docs = labels.select("doc").distinct()
@@ -86,12 +106,8 @@ def train(terms: DataFrame, labels: DataFrame) -> CentroidModel:
     from grantscape import storage
 
     scored = storage.checkpointed(scores(vecs, centroids))
-    best_ratio, best_f1 = RATIOS[0], -1.0
-    for r in RATIOS:
-        f1 = micro_f1(pick(scored, r), labels)
-        if f1 > best_f1:
-            best_ratio, best_f1 = r, f1
-    return CentroidModel(idf, centroids, best_ratio)
+    ratio, _ = best_ratio(scored, labels)
+    return CentroidModel(idf, centroids, ratio)
 
 
 def predict(model: CentroidModel, terms: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscape import storage
 from grantscape.functions.text import word_tokens
 
 
@@ -41,8 +42,8 @@ def signatures(sets: DataFrame, bands: int, rows: int) -> DataFrame:
 def near_duplicate_pairs(docs: DataFrame, n: int = 3, bands: int = 20, rows: int = 5,
                          min_similarity: float = 0.5) -> DataFrame:
     """``(id_a, id_b, similarity)``, ``id_a < id_b``, for candidate pairs with exact Jaccard >= ``min_similarity``."""
-    sets = shingles(docs, n)
-    sig = signatures(sets, bands, rows)
+    sets = storage.checkpointed(shingles(docs, n))
+    sig = storage.checkpointed(signatures(sets, bands, rows))
     a, b = sig.alias("a"), sig.alias("b")
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
                   & (F.col("a.id") < F.col("b.id"))).select(F.col("a.id").alias("id_a"),

@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantscape import storage
 from grantscape.operators.tokens import flag_stop_words
 
 
@@ -65,6 +66,9 @@ def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: i
         for c in ("term", "token", "stop", "number"):
             words = words.withColumn(f"{c}{k}", F.lead(c, k).over(ww))
 
+    # Four aggregations read the word rows; compute them once.
+    words = storage.checkpointed(words)
+
     # term statistics
     per_sent = words.groupBy("id", "term", "sent").agg(
         F.count(F.lit(1)).alias("c"), F.count_if("acronym").alias("a"), F.count_if("capital").alias("u"),

@@ -39,10 +39,18 @@ class TextInputs:
 
 
 def text_inputs(spark: SparkSession, base_dir: str, projects: DataFrame | None = None,
-                persist_tokens: bool = False) -> TextInputs:
-    """Token table and stop list for ``projects`` (default: current projects of ``base_dir``)."""
+                persist_tokens: bool = True) -> TextInputs:
+    """Token table and stop list for ``projects`` (default: current projects of ``base_dir``).
+
+    The token table is checkpointed by default: extractors read it from several
+    branches, and Spark would otherwise tokenise the text again for each.
+    """
     projects = projects if projects is not None else inputs.projects(spark, base_dir)
-    docs = project_documents(projects)
+    # Spread documents over the shuffle partitions by id before exploding them:
+    # a text table can be small in bytes yet costly in CPU, and the explicit
+    # partition count keeps adaptive execution from packing it into one task.
+    # The windows and aggregates of every extractor then reuse this partitioning.
+    docs = project_documents(projects).repartition(storage.shuffle_partitions(spark), "id")
     tokens = tokenize(docs.filter(F.col("text").isNotNull()))
     if persist_tokens:
         tokens = storage.checkpointed(tokens)

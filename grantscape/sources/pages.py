@@ -23,11 +23,22 @@ from grantscape.operators.schemas import RECORD_SCHEMAS, record_key_name
 ALL_ENDPOINTS = ("projects", "outcomes/publications", "organisations", "funds")
 
 
-def _reason(body: Column, records: Column) -> Column:
-    """Why a fetch is unusable, or null when it is usable; checked in this order."""
+# Field that the JSON reader fills with the raw text of a body it could not
+# read against the schema (malformed JSON, or a value of another type).
+CORRUPT = "_unreadable"
+_READ_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+
+
+def _reason(body: Column, records: Column, unreadable: Column) -> Column:
+    """Why a fetch is unusable, or null when it is usable; checked in this order.
+
+    The body is parsed once against the schema; only bodies the reader flagged
+    are parsed again, to tell malformed JSON from a well-formed body of
+    another shape.
+    """
     return (
         F.when(body.isNull(), F.lit("no_body"))
-        .when(F.try_parse_json(body).isNull(), F.lit("bad_json"))
+        .when(unreadable.isNotNull() & F.try_parse_json(body).isNull(), F.lit("bad_json"))
         .when(records.isNull(), F.lit("missing_key"))
     )
 
@@ -39,11 +50,12 @@ def parse_pages(pages: DataFrame, endpoint: str, record_schema: T.StructType | N
     body_schema = T.StructType([
         T.StructField(key, T.ArrayType(schema, True), True),
         T.StructField("totalPages", T.LongType(), True),
+        T.StructField(CORRUPT, T.StringType(), True),
     ])
-    parsed = F.from_json(F.col("body"), body_schema)
+    parsed = F.from_json(F.col("body"), body_schema, _READ_OPTIONS)
     return pages.filter(F.col("endpoint") == F.lit(endpoint)).select(
         "endpoint", "run_id", "page", "fetched_at", "status",
-        _reason(F.col("body"), parsed[key]).alias("reason"),
+        _reason(F.col("body"), parsed[key], parsed[CORRUPT]).alias("reason"),
         parsed["totalPages"].cast("int").alias("total_pages"),
         parsed[key].alias("records"),
     )
@@ -52,21 +64,21 @@ def parse_pages(pages: DataFrame, endpoint: str, record_schema: T.StructType | N
 def fetch_facts(pages: DataFrame, endpoints: tuple[str, ...] = ALL_ENDPOINTS) -> DataFrame:
     """One small row per fetch of any endpoint: reason, total_pages and n_records.
 
-    Record elements are read as raw JSON text, so no record schema is needed and
-    the rows stay small.
+    Record elements are read as empty structs: the reader skips their fields,
+    so only the array lengths are materialised.
     """
     keys = {e: record_key_name(e) for e in endpoints}
     body_schema = T.StructType(
-        [T.StructField(k, T.ArrayType(T.StringType(), True), True) for k in sorted(set(keys.values()))]
-        + [T.StructField("totalPages", T.LongType(), True)]
+        [T.StructField(k, T.ArrayType(T.StructType([]), True), True) for k in sorted(set(keys.values()))]
+        + [T.StructField("totalPages", T.LongType(), True), T.StructField(CORRUPT, T.StringType(), True)]
     )
-    parsed = F.from_json(F.col("body"), body_schema)
-    records = F.lit(None).cast("array<string>")
+    parsed = F.from_json(F.col("body"), body_schema, _READ_OPTIONS)
+    records = F.lit(None).cast("array<struct<>>")
     for e, k in keys.items():
         records = F.when(F.col("endpoint") == F.lit(e), parsed[k]).otherwise(records)
     return pages.filter(F.col("endpoint").isin(list(endpoints))).select(
         "endpoint", "run_id", "page", "fetched_at", "status",
-        _reason(F.col("body"), records).alias("reason"),
+        _reason(F.col("body"), records, parsed[CORRUPT]).alias("reason"),
         parsed["totalPages"].cast("int").alias("total_pages"),
         F.size(records).alias("n_records"),
     )

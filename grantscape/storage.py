@@ -56,3 +56,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder; keeps the output partitioning."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle parallelism, used to spread CPU-heavy per-document work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
