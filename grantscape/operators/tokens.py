@@ -1,9 +1,9 @@
 """The shared token table that every text extractor reads.
 
 A document is ``(id, text)``.  Tokenising it once gives one row per token:
-``(id, pos, token, lower, is_word, wpos)`` where ``pos`` is the place among all
-tokens, ``is_word`` marks runs of letters, digits or underscore (the rest are
-runs of punctuation), and ``wpos`` is the place among word tokens only.
+``(id, pos, token, lower, is_word)`` where ``pos`` is the place among all
+tokens and ``is_word`` marks runs of letters, digits or underscore (the rest
+are runs of punctuation).
 
 The text column is dropped before exploding, so a 100 kB abstract is never
 copied onto its tokens.  Rows stay partitioned by ``id``, so the per-document
@@ -12,7 +12,7 @@ windows and aggregates of the extractors run without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscape.functions.text import WORD_OR_PUNCT, input_text
@@ -25,14 +25,11 @@ def project_documents(projects: DataFrame) -> DataFrame:
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
-    """One row per token of every document, in text order, with word positions."""
+    """One row per token of every document, in text order."""
     raw = docs.select("id", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(WORD_OR_PUNCT), 0))
                       .alias("pos", "token"))
     is_word = F.col("token").rlike(r"^[\p{L}\p{N}_]")
-    w = Window.partitionBy("id").orderBy("pos")
-    return raw.select(
-        "id", "pos", "token", F.lower("token").alias("lower"), is_word.alias("is_word"),
-    ).withColumn("wpos", F.when(F.col("is_word"), F.sum(F.col("is_word").cast("int")).over(w) - 1))
+    return raw.select("id", "pos", "token", F.lower("token").alias("lower"), is_word.alias("is_word"))
 
 
 def stop_terms(lexicon: DataFrame) -> DataFrame:

@@ -95,11 +95,8 @@ def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: i
     spread = F.col("n_sent") / F.col("n_sentences")
     score = rel * pos / (case + freq / rel + spread / rel)
     terms = terms.select("id", "term", "tf", F.when(score > 0, score).otherwise(F.lit(1e-12)).alias("s"))
-    term_maps = terms.groupBy("id").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", F.struct("s", "tf")))).alias("tm"))
     bigrams = words.filter(F.col("n1").isNotNull()).groupBy("id", F.concat_ws(" ", "term", "n1").alias("bg")).agg(
         F.count(F.lit(1)).alias("c"))
-    bigram_maps = bigrams.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("bg", "c"))).alias("bm"))
 
     # candidates
     grams = []
@@ -122,29 +119,39 @@ def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: i
     cands = cands.groupBy("id", F.col("g.key").alias("key")).agg(
         F.count(F.lit(1)).alias("tf_p"), F.min("pos").alias("first"),
         F.min_by(F.struct("g.surface", "g.terms", "g.stops"), F.col("pos")).alias("c"))
-    cands = cands.join(term_maps, "id").join(bigram_maps, "id")
+    cands = storage.checkpointed(cands.select("id", "key", "tf_p", "first", "c.surface", "c.terms", "c.stops"))
+
+    # Term scores and bigram counts of each candidate, looked up by joins.
+    per_term = cands.select("id", "key", F.posexplode("terms").alias("i", "term")).join(
+        terms, ["id", "term"], "left").groupBy("id", "key").agg(
+        F.array_sort(F.collect_list(F.struct("i", "s", "tf"))).alias("t"))
+    inner = cands.filter((F.size("terms") == 3) & F.col("stops")[1]).select(
+        "id", "key", F.posexplode(F.array(F.concat_ws(" ", F.col("terms")[0], F.col("terms")[1]),
+                                          F.concat_ws(" ", F.col("terms")[1], F.col("terms")[2]))).alias("j", "bg"))
+    per_bigram = inner.join(bigrams, ["id", "bg"], "left").groupBy("id", "key").agg(
+        F.array_sort(F.collect_list(F.struct("j", F.coalesce("c", F.lit(0)).alias("c")))).alias("b"))
+    cands = cands.join(per_term, ["id", "key"]).join(per_bigram, ["id", "key"], "left")
 
     def s_of(i: int) -> Column:
-        return F.element_at(F.col("tm"), F.col("c.terms")[i])["s"]
+        return F.col("t")[i]["s"]
 
     def tf_of(i: int) -> Column:
-        return F.element_at(F.col("tm"), F.col("c.terms")[i])["tf"]
+        return F.col("t")[i]["tf"]
 
-    def bg(i: int, j: int) -> Column:
-        return F.coalesce(F.element_at(F.col("bm"), F.concat_ws(" ", F.col("c.terms")[i], F.col("c.terms")[j])),
-                          F.lit(0))
+    def bg(j: int) -> Column:
+        return F.col("b")[j]["c"]
 
-    n = F.size(F.col("c.terms"))
+    n = F.size(F.col("terms"))
     prod = F.when(n == 1, s_of(0)).when(n == 2, s_of(0) * s_of(1))
     total = F.when(n == 1, s_of(0)).when(n == 2, s_of(0) + s_of(1))
     if max_len >= 3:
-        p = (bg(0, 1) / tf_of(0)) * (bg(1, 2) / tf_of(1))
-        inner_stop = F.col("c.stops")[1]
+        p = (bg(0) / tf_of(0)) * (bg(1) / tf_of(1))
+        inner_stop = F.col("stops")[1]
         prod = prod.when(n == 3, F.when(inner_stop, s_of(0) * s_of(2) * (2 - p)).otherwise(s_of(0) * s_of(1) * s_of(2)))
         total = total.when(n == 3, F.when(inner_stop, s_of(0) + s_of(2) - (1 - p)).otherwise(
             s_of(0) + s_of(1) + s_of(2)))
     cand_score = prod / (F.col("tf_p") * (1 + total))
-    scored = cands.select("id", "key", "first", F.col("c.surface").alias("surface"), cand_score.alias("score"))
+    scored = cands.select("id", "key", "first", "surface", cand_score.alias("score"))
     ranked = scored.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("score", "first", "key", "surface"))).alias("r"))
 
     empty = F.array().cast("array<struct<key:string,surface:string>>")

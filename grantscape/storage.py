@@ -53,9 +53,20 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder; keeps the output partitioning."""
+    """Reliable checkpoint into the shared folder; keeps the output partitioning.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than once for the job and again for the checkpoint files; the cache
+    is dropped as soon as the files exist.
+    """
+    from pyspark import StorageLevel
+
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist(blocking=False)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
