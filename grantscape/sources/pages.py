@@ -120,8 +120,17 @@ def page_candidates(pages: DataFrame, endpoint: str, fixed_bound: int | None = N
         .filter("kept")
         .select("run_id", "page", "fetched_at")
     )
-    parsed = parse_pages(scoped, endpoint, record_schema).filter(F.col("reason").isNull())
-    joined = parsed.join(chosen, ["run_id", "page", "fetched_at"], "left_semi")
+    return chosen_records(scoped, chosen, endpoint, record_schema)
+
+
+def chosen_records(pages: DataFrame, chosen: DataFrame, endpoint: str,
+                   record_schema: T.StructType | None = None) -> DataFrame:
+    """Records of the fetches listed in ``chosen`` ``(run_id, page, fetched_at)``, one row each.
+
+    Adds ``run_id``, ``page``, ``pos`` (0-based place in the array) and ``fetched_at``.
+    """
+    parsed = parse_pages(pages, endpoint, record_schema).filter(F.col("reason").isNull())
+    joined = parsed.join(chosen.select("run_id", "page", "fetched_at"), ["run_id", "page", "fetched_at"], "left_semi")
     exploded = joined.select("run_id", "page", "fetched_at", F.posexplode("records").alias("pos", "record"))
     return exploded.select("record.*", "run_id", "page", "pos", "fetched_at")
 
