@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grantscape import storage
 from grantscape.functions.dates import epoch_date, epoch_year
 from grantscape.functions.links import link_target, link_targets
 from grantscape.functions.nested import first_match
@@ -39,11 +40,11 @@ def _project_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publications_per_project(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count of current publications per current project, with first and last publication date."""
-    pubs = inputs.publication_projects(spark, base_dir).filter(F.col("project_id").isNotNull())
+    pubs = inputs.publication_projects(spark, base_dir, ["datePublished"]).filter(F.col("project_id").isNotNull())
     ms = F.when(F.col("datePublished") >= 0, F.col("datePublished"))
     per = pubs.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("n_publications"), F.min(ms).alias("_first"), F.max(ms).alias("_last"))
-    projects = inputs.latest_records(spark, base_dir, "project_records").select(F.col("id").alias("project_id"))
+    projects = inputs.latest_records(spark, base_dir, "project_records", []).select(F.col("id").alias("project_id"))
     out = projects.join(per, "project_id", "left")
     return out.select("project_id", F.coalesce("n_publications", F.lit(0)).cast("bigint").alias("n_publications"),
                       epoch_date(F.col("_first")).alias("first_date"), epoch_date(F.col("_last")).alias("last_date"))
@@ -51,18 +52,18 @@ def publications_per_project(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_publications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current publications whose project link points to no landed project."""
-    pubs = inputs.publication_projects(spark, base_dir).filter(F.col("project_id").isNotNull())
+    pubs = inputs.publication_projects(spark, base_dir, []).filter(F.col("project_id").isNotNull())
     orphans = pubs.join(_project_ids(spark, base_dir), "project_id", "left_anti")
     return orphans.select(F.col("id").alias("outcome_id"), "project_id")
 
 
 def project_publication_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Project-publication pairs from either side, with which side holds each."""
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["links"])
     from_projects = projects.select(F.col("id").alias("project_id"),
                                     F.explode(link_targets(F.col("links"), "PUBLICATION")).alias("outcome_id")
                                     ).distinct().withColumn("from_project", F.lit(True))
-    pubs = inputs.publication_projects(spark, base_dir).filter(F.col("project_id").isNotNull())
+    pubs = inputs.publication_projects(spark, base_dir, []).filter(F.col("project_id").isNotNull())
     from_pubs = pubs.select("project_id", F.col("id").alias("outcome_id")).distinct().withColumn(
         "from_publication", F.lit(True))
     j = from_projects.join(from_pubs, ["project_id", "outcome_id"], "full_outer")
@@ -73,7 +74,7 @@ def project_publication_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def doi_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """DOIs (case- and resolver-insensitive) carried by two or more current publications."""
-    pubs = inputs.latest_records(spark, base_dir, "publication_records")
+    pubs = inputs.latest_records(spark, base_dir, "publication_records", ["doi"])
     form = F.regexp_replace(trimmed_lower(F.col("doi")), r"^https?://[^/]*/", "")
     keyed = pubs.select(form.alias("doi"), "id").filter(F.col("doi").isNotNull()).distinct()
     g = keyed.groupBy("doi").agg(F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list("id")).alias("ids"))
@@ -82,7 +83,7 @@ def doi_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publications_by_year_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current publications counted by publication year and type."""
-    pubs = inputs.latest_records(spark, base_dir, "publication_records")
+    pubs = inputs.latest_records(spark, base_dir, "publication_records", ["datePublished", "type", "doi"])
     year = F.when(F.col("datePublished") >= 0, epoch_year(F.col("datePublished")))
     return pubs.groupBy(year.alias("year"), "type").agg(
         F.count(F.lit(1)).alias("n_publications"), F.count("doi").alias("n_with_doi")).select(
@@ -91,11 +92,11 @@ def publications_by_year_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_journals_per_funder(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ten journals most used by each lead funder's publications."""
-    pubs = inputs.publication_projects(spark, base_dir).filter(
+    pubs = inputs.publication_projects(spark, base_dir, ["journalTitle"]).filter(
         F.col("project_id").isNotNull() & F.col("journalTitle").isNotNull())
     per = pubs.groupBy("project_id", F.trim(F.col("journalTitle")).alias("journal")).agg(
         F.count(F.lit(1)).alias("n"))
-    projects = inputs.latest_records(spark, base_dir, "project_records").select(
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["leadFunder"]).select(
         F.col("id").alias("project_id"), F.col("leadFunder").alias("lead_funder"))
     j = per.join(projects, "project_id")
     counts = j.groupBy("lead_funder", "journal").agg(F.sum("n").alias("n_publications"))
@@ -109,7 +110,7 @@ def top_journals_per_funder(spark: SparkSession, base_dir: str, k: int = 10) ->
 def project_funding_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and pound total of each current project's current GBP funds."""
     funds = inputs.gbp_funds(spark, base_dir)
-    return funding_totals(funds, inputs.latest_records(spark, base_dir, "project_records"))
+    return funding_totals(funds, inputs.latest_records(spark, base_dir, "project_records", []))
 
 
 def funding_totals(gbp: DataFrame, projects: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def funding_totals(gbp: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def _org_dim(spark: SparkSession, base_dir: str) -> DataFrame:
-    orgs = inputs.latest_records(spark, base_dir, "organisation_records")
+    orgs = inputs.latest_records(spark, base_dir, "organisation_records", ["name", "addresses"])
     addr = first_match(F.col("addresses").getField("address"), "type", "MAIN_ADDRESS")
     return orgs.select(F.col("id").alias("org_id"), "name", addr["region"].alias("region"))
 
@@ -143,7 +144,7 @@ def funding_by_funder_year(spark: SparkSession, base_dir: str) -> DataFrame:
     orgs = _org_dim(spark, base_dir).select("org_id", F.col("name").alias("funder"))
     f = funds.select(link_target(F.col("links"), "FUNDER").alias("org_id"),
                      epoch_year(F.col("start")).alias("year"), "amount")
-    f = f.join(orgs, "org_id", "left").select("funder", F.col("year").cast("int"), "amount")
+    f = storage.checkpointed(f.join(orgs, "org_id", "left").select("funder", F.col("year").cast("int"), "amount"))
     totals = f.groupBy("funder", "year").agg(F.count(F.lit(1)).alias("n_funds"),
                                              F.sum("amount").cast("bigint").alias("total_pounds"))
     med = lower_median(f, ["funder", "year"], "amount").select("funder", "year", "median")
@@ -153,7 +154,7 @@ def funding_by_funder_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def funder_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per lead funder: projects, active projects, GBP funding and publications."""
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["leadFunder", "status"])
     totals = funding_totals(inputs.gbp_funds(spark, base_dir), projects)
     pubs = publications_per_project(spark, base_dir).select("project_id", "n_publications")
     p = projects.select(F.col("id").alias("project_id"), F.col("leadFunder").alias("lead_funder"),
@@ -171,7 +172,7 @@ def funder_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lead_org_projects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current projects per lead organisation, with the organisation's name and region."""
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["links", "status"])
     per = projects.groupBy(link_target(F.col("links"), "LEAD_ORG").alias("org_id")).agg(
         F.count(F.lit(1)).alias("n_projects"), F.count_if(_status() == "active").alias("n_active"))
     per = per.filter(F.col("org_id").isNotNull())
@@ -196,7 +197,7 @@ def collaboration_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     Pairs are formed inside each project's own (small) organisation list, so
     the work is proportional to the output; no table is joined to itself.
     """
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["links"])
     orgs = F.array_sort(F.array_distinct(F.concat(
         F.coalesce(link_targets(F.col("links"), "LEAD_ORG"), F.array().cast("array<string>")),
         F.coalesce(link_targets(F.col("links"), "PARTICIPANT_ORG"), F.array().cast("array<string>")))))
@@ -210,7 +211,7 @@ def collaboration_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_weighted_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per research topic: smallest text, projects listing it, and summed percentage / 100."""
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["researchTopics"])
     t = projects.select(F.col("id").alias("project_id"),
                         F.explode(F.col("researchTopics").getField("researchTopic")).alias("t"))
     return t.groupBy(F.col("t.id").alias("topic_id")).agg(
@@ -220,7 +221,7 @@ def topic_weighted_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of research topics on the same current projects, with count and lift."""
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["researchTopics"])
     topics = F.array_sort(F.array_distinct(F.filter(
         F.transform(F.col("researchTopics").getField("researchTopic"), lambda x: x["id"]), lambda x: x.isNotNull())))
     p = projects.select(F.col("id").alias("project_id"), topics.alias("topics")).filter(F.size("topics") >= 1)
@@ -237,7 +238,7 @@ def topic_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def subject_share_by_funder(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each lead funder's current projects that carry each research subject."""
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["leadFunder", "researchSubjects"])
     p = projects.select(F.col("id").alias("project_id"), F.col("leadFunder").alias("lead_funder"),
                         F.col("researchSubjects").getField("researchSubject").alias("s"))
     totals = p.groupBy("lead_funder").agg(F.count(F.lit(1)).alias("n_all"))
@@ -254,7 +255,8 @@ def subject_share_by_funder(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per funder and normalised status: projects lacking each kind of text."""
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", [
+        "leadFunder", "status", "title", "abstractText", "techAbstractText", "potentialImpact"])
 
     def missing(c: str) -> Column:
         return F.count_if(F.col(c).isNull() | F.col(c).rlike(BLANK))
@@ -269,7 +271,7 @@ def text_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current projects sharing an abstract after Unicode, case and white-space normalisation."""
-    projects = inputs.latest_records(spark, base_dir, "project_records")
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["abstractText"])
     form = F.regexp_replace(F.lower(nfc(F.col("abstractText"))), r"(?U)\s+", " ")
     form = F.regexp_replace(form, r"^ | $", "")
     p = projects.select(F.col("id").alias("project_id"), form.alias("form")).filter(

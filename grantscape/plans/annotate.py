@@ -45,7 +45,7 @@ def text_inputs(spark: SparkSession, base_dir: str, projects: DataFrame | None =
     The token table is checkpointed by default: extractors read it from several
     branches, and Spark would otherwise tokenise the text again for each.
     """
-    projects = projects if projects is not None else inputs.projects(spark, base_dir)
+    projects = projects if projects is not None else inputs.project_texts(spark, base_dir)
     # Spread documents over the shuffle partitions by id before exploding them:
     # a text table can be small in bytes yet costly in CPU, and the explicit
     # partition count keeps adaptive execution from packing it into one task.

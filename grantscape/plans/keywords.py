@@ -21,6 +21,13 @@ from grantscape.operators.normalize import normalize_projects
 from grantscape.sources.tables import read_table
 
 
+def _projects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current projects' text, lead funder and topics, and nothing else read."""
+    cur = inputs.project_texts(spark, base_dir, ("leadFunder", "researchTopics"))
+    return cur.select("project_id", "title", "abstract_text", F.col("leadFunder").alias("lead_funder"),
+                      F.col("researchTopics").getField("researchTopic").alias("research_topics"))
+
+
 def _distinct_rake(spark: SparkSession, base_dir: str, projects: DataFrame | None = None) -> DataFrame:
     """Distinct ``(project_id, keyword)`` of every current project's RAKE phrases."""
     ti = text_inputs(spark, base_dir, projects)
@@ -35,7 +42,7 @@ def _top(df: DataFrame, part: list[str], order: list, k: int) -> DataFrame:
 
 def keyword_document_frequency(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:
     """Per lead funder, the 50 keyphrases found in the most current projects."""
-    projects = inputs.projects(spark, base_dir)
+    projects = _projects(spark, base_dir)
     kw = _distinct_rake(spark, base_dir, projects)
     j = kw.join(projects.select("project_id", "lead_funder"), "project_id")
     counts = j.groupBy("lead_funder", "keyword").agg(F.count(F.lit(1)).alias("n_projects"))
@@ -45,7 +52,7 @@ def keyword_document_frequency(spark: SparkSession, base_dir: str, k: int = 50)
 
 def approx_distinct_keywords(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per lead funder: exact project count and a HyperLogLog++ estimate of distinct keyphrases."""
-    projects = inputs.projects(spark, base_dir)
+    projects = _projects(spark, base_dir)
     kw = _distinct_rake(spark, base_dir, projects)
     per = kw.join(projects.select("project_id", "lead_funder"), "project_id").groupBy("lead_funder").agg(
         F.approx_count_distinct("keyword", rsd).alias("approx_keywords"))
@@ -59,11 +66,11 @@ def approx_distinct_keywords(spark: SparkSession, base_dir: str, rsd: float = 0.
 
 def keyword_trends(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Per funding start year, the 20 keyphrases found in the most projects of that year."""
-    funds = inputs.latest_records(spark, base_dir, "fund_records")
+    funds = inputs.latest_records(spark, base_dir, "fund_records", ["links", "start"])
     first_start = funds.groupBy(link_target(F.col("links"), "PROJECT").alias("project_id")).agg(
         F.min("start").alias("start")).filter(F.col("start").isNotNull())
     years = first_start.select("project_id", epoch_year(F.col("start")).cast("int").alias("year"))
-    projects = inputs.projects(spark, base_dir)
+    projects = _projects(spark, base_dir)
     kw = _distinct_rake(spark, base_dir, projects)
     j = kw.join(years, "project_id")
     counts = j.groupBy("year", "keyword").agg(F.count(F.lit(1)).alias("n_projects"))
@@ -73,7 +80,7 @@ def keyword_trends(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame
 
 def topic_keyword_profile(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Per research topic, the ten keyphrases weighted highest by topic percentage."""
-    projects = inputs.projects(spark, base_dir)
+    projects = _projects(spark, base_dir)
     kw = _distinct_rake(spark, base_dir, projects)
     topics = projects.select("project_id", F.explode("research_topics").alias("t")).filter(
         F.col("t.percentage").isNotNull()).select("project_id", F.col("t.id").alias("topic_id"),

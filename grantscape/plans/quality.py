@@ -78,7 +78,7 @@ def validate_publications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_abstract_length_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per lead funder: exact abstract count and sketch-based 50th, 90th and 99th percentile lengths."""
-    cur = inputs.latest_records(spark, base_dir, "project_records")
+    cur = inputs.latest_records(spark, base_dir, "project_records", ["leadFunder", "abstractText"])
     a = cur.filter(F.col("abstractText").isNotNull()).select(
         F.col("leadFunder").alias("lead_funder"), F.length("abstractText").alias("n"))
     g = a.groupBy("lead_funder").agg(F.count(F.lit(1)).alias("n_abstracts"),
