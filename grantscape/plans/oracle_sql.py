@@ -175,3 +175,118 @@ SELECT a.endpoint, a.run_id, a.page, a.fetched_at, a.status, a.reason,
                AND b.page = a.page AND b.fetched_at > a.fetched_at) AS refetched
 FROM c a WHERE a.reason IS NOT NULL
 """
+
+TEXT_COMPLETENESS_SQL = _with("""
+p AS (SELECT leadFunder AS lead_funder,
+             lower(regexp_replace(status, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS status,
+             title IS NULL OR regexp_matches(title, '^[\\s\\pZ]*$') AS mt,
+             abstractText IS NULL OR regexp_matches(abstractText, '^[\\s\\pZ]*$') AS ma,
+             techAbstractText IS NULL OR regexp_matches(techAbstractText, '^[\\s\\pZ]*$') AS mta,
+             potentialImpact IS NULL OR regexp_matches(potentialImpact, '^[\\s\\pZ]*$') AS mi,
+             length(abstractText) AS n
+      FROM cur_proj)
+SELECT lead_funder, status, count(*) AS n_projects, count(*) FILTER (WHERE mt) AS missing_title,
+       count(*) FILTER (WHERE ma) AS missing_abstract, count(*) FILTER (WHERE mta) AS missing_tech_abstract,
+       count(*) FILTER (WHERE mi) AS missing_impact, avg(n) FILTER (WHERE NOT ma) AS mean_abstract_chars
+FROM p GROUP BY ALL
+""")
+
+TOPIC_COOCCURRENCE_SQL = _with("""
+t AS (SELECT DISTINCT id, unnest(researchTopics.researchTopic).id AS topic FROM cur_proj),
+t2 AS (SELECT * FROM t WHERE topic IS NOT NULL),
+n_all AS (SELECT count(DISTINCT id) AS n FROM t2),
+per AS (SELECT topic, count(*) AS n FROM t2 GROUP BY topic),
+pairs AS (SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS n_projects
+          FROM t2 a JOIN t2 b ON a.id = b.id AND a.topic < b.topic GROUP BY ALL)
+SELECT topic_a, topic_b, n_projects, n_projects * (SELECT n FROM n_all) / (pa.n * pb.n) AS lift
+FROM pairs JOIN per pa ON pa.topic = topic_a JOIN per pb ON pb.topic = topic_b
+""")
+
+VALIDATE_PUBLICATIONS_SQL = """
+WITH keyed AS (
+  SELECT *, regexp_extract(list_filter(links.link, lambda x: x.rel = 'PROJECT')[1].href, '[^/]*$') AS proj,
+         len(list_filter(coalesce(links.link, []), lambda x: x.rel = 'PROJECT')) AS n_links
+  FROM publication_records),
+cur AS (SELECT * FROM keyed
+        QUALIFY row_number() OVER (PARTITION BY proj, id ORDER BY run_id DESC, page DESC, pos DESC) = 1),
+r AS (
+  SELECT id, proj, 'no_project' AS rule FROM cur WHERE n_links = 0
+  UNION ALL SELECT id, proj, 'empty_project' FROM cur WHERE proj = ''
+  UNION ALL SELECT id, proj, 'bad_date' FROM cur WHERE datePublished IS NULL OR datePublished < 0
+  UNION ALL SELECT id, proj, 'doi_form' FROM cur
+            WHERE doi IS NOT NULL
+              AND NOT starts_with(lower(regexp_replace(doi, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')), '10.')
+  UNION ALL SELECT id, proj, 'many_projects' FROM cur WHERE n_links > 1)
+SELECT id AS outcome_id, proj AS project_id, rule FROM r
+"""
+
+VALIDATE_PROJECTS_SQL = _with("""
+p AS (SELECT id, title, abstractText, researchTopics.researchTopic AS t, researchSubjects.researchSubject AS s,
+             lower(regexp_replace(status, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS st FROM cur_proj),
+r AS (
+  SELECT id, 'missing_title' AS rule FROM p WHERE title IS NULL OR regexp_matches(title, '^[\\s\\pZ]*$')
+  UNION ALL SELECT id, 'missing_abstract' FROM p
+            WHERE abstractText IS NULL OR regexp_matches(abstractText, '^[\\s\\pZ]*$')
+  UNION ALL SELECT id, 'topic_sum' FROM p
+            WHERE len(t) >= 1 AND abs(list_sum(list_transform(t, lambda x: coalesce(x.percentage, 0.0))) - 100) > 0.01
+  UNION ALL SELECT id, 'null_percentage' FROM p
+            WHERE len(list_filter(coalesce(t, []), lambda x: x.percentage IS NULL)) > 0
+               OR len(list_filter(coalesce(s, []), lambda x: x.percentage IS NULL)) > 0
+  UNION ALL SELECT id, 'unknown_status' FROM p WHERE st IS NULL OR st NOT IN ('active', 'closed'))
+SELECT id AS project_id, rule FROM r
+""")
+
+PAGE_COVERAGE_SQL = """
+WITH f AS (
+  SELECT *, CASE endpoint WHEN 'projects' THEN 'project' WHEN 'outcomes/publications' THEN 'publication'
+                          WHEN 'organisations' THEN 'organisation' ELSE 'fund' END AS k
+  FROM api_pages),
+u AS (SELECT endpoint, run_id, page, fetched_at, TRY_CAST(json_extract(body, '$.totalPages') AS INTEGER) AS tp,
+             json_array_length(json_extract(body, '$.' || k)) AS n
+      FROM f WHERE body IS NOT NULL AND json_valid(body) AND json_type(body, '$.' || k) = 'ARRAY'),
+l AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY endpoint, run_id, page ORDER BY fetched_at DESC) = 1),
+runs AS (SELECT endpoint, run_id, max(tp) FILTER (WHERE page = 1) AS total_pages,
+                min(page) FILTER (WHERE n = 0) AS stop_page FROM l GROUP BY ALL),
+k AS (SELECT l.*, r.total_pages, r.stop_page, coalesce(r.total_pages, 1) AS bound FROM l JOIN runs r USING (endpoint, run_id))
+SELECT endpoint, run_id, any_value(total_pages) AS total_pages, any_value(stop_page) AS stop_page,
+       count(*) FILTER (WHERE page <= bound AND (stop_page IS NULL OR page < stop_page)) AS n_kept,
+       CAST(coalesce(sum(n) FILTER (WHERE page <= bound AND (stop_page IS NULL OR page < stop_page)), 0) AS BIGINT)
+         AS n_records,
+       greatest(least(any_value(bound), coalesce(any_value(stop_page) - 1, any_value(bound))), 0)
+         - count(*) FILTER (WHERE page <= bound AND (stop_page IS NULL OR page < stop_page)) AS n_missing
+FROM k GROUP BY endpoint, run_id
+"""
+
+TAXONOMY_ANCESTORS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT n.topic_id, n.parent_id FROM taxonomy_nodes n
+  WHERE n.parent_id IS NOT NULL AND n.parent_id IN (SELECT topic_id FROM taxonomy_nodes)),
+walk(topic_id, ancestor_id, depth, seen) AS (
+  SELECT topic_id, parent_id, 1, [topic_id, parent_id] FROM edges WHERE parent_id <> topic_id
+  UNION ALL
+  SELECT w.topic_id, e.parent_id, w.depth + 1, list_append(w.seen, e.parent_id)
+  FROM walk w JOIN edges e ON e.topic_id = w.ancestor_id
+  WHERE NOT list_contains(w.seen, e.parent_id))
+SELECT topic_id, ancestor_id, CAST(depth AS INTEGER) AS depth FROM walk
+"""
+
+ENTITY_LABEL_VOCABULARY_SQL = """
+WITH latest AS (SELECT * FROM entity_responses
+                QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY requested_at DESC) = 1),
+res AS (SELECT project_id, unnest(from_json(json_extract(body, '$.Resources'),
+                                             '[{"@URI": "VARCHAR", "@support": "VARCHAR"}]')) AS r
+        FROM latest WHERE json_valid(body) AND json_type(body, '$.Resources') = 'ARRAY'),
+lab AS (SELECT project_id,
+               replace(CASE WHEN starts_with(r."@URI", 'http://kb.example.org/resource/') THEN substr(r."@URI", 32)
+                            ELSE r."@URI" END, '_', ' ') AS label,
+               TRY_CAST(r."@support" AS DOUBLE) AS support
+        FROM res WHERE r."@URI" IS NOT NULL)
+SELECT label, count(DISTINCT project_id) AS n_projects, avg(support) AS mean_support FROM lab GROUP BY label
+"""
+
+RULE_BASED_TOPICS_SQL = _with("""
+w AS (SELECT DISTINCT id, unnest(regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(abstractText, '')),
+                                                    '[\\pL\\pN_]+')) AS word FROM cur_proj),
+t AS (SELECT DISTINCT topic_id, lower(unnest(keywords)) AS word FROM taxonomy_nodes WHERE level = 'topic')
+SELECT w.id AS project_id, t.topic_id, count(*) AS n_hits FROM w JOIN t USING (word) GROUP BY ALL HAVING count(*) >= 2
+""")
