@@ -290,3 +290,69 @@ w AS (SELECT DISTINCT id, unnest(regexp_extract_all(lower(coalesce(title, '') ||
 t AS (SELECT DISTINCT topic_id, lower(unnest(keywords)) AS word FROM taxonomy_nodes WHERE level = 'topic')
 SELECT w.id AS project_id, t.topic_id, count(*) AS n_hits FROM w JOIN t USING (word) GROUP BY ALL HAVING count(*) >= 2
 """)
+
+CURRENT_PROJECTS_SQL = _with("""
+x AS (SELECT 1)
+SELECT id AS project_id,
+       list_transform(identifiers.identifier, lambda i: {'value': i.value, 'type': i.type}) AS identifiers,
+       title, abstractText AS abstract_text, techAbstractText AS tech_abstract_text,
+       potentialImpact AS potential_impact, status, grantCategory AS grant_category, leadFunder AS lead_funder,
+       leadOrganisationDepartment AS lead_org_department,
+       list_transform(researchTopics.researchTopic,
+                      lambda t: {'id': t.id, 'text': t.text, 'percentage': t.percentage}) AS research_topics,
+       list_transform(researchSubjects.researchSubject,
+                      lambda t: {'id': t.id, 'text': t.text, 'percentage': t.percentage}) AS research_subjects,
+       coalesce(list_transform(list_filter(links.link, lambda l: l.rel = 'PUBLICATION'),
+                               lambda l: CASE WHEN starts_with(l.href,
+                                                  'http://grants.example.net/api/outcomes/publications/')
+                                              THEN substr(l.href, 53) ELSE l.href END), []) AS publications
+FROM cur_proj
+""")
+
+DUPLICATE_ABSTRACTS_SQL = _with("""
+f AS (SELECT id, trim(regexp_replace(lower(nfc_normalize(abstractText)), '[\\s\\pZ]+', ' ', 'g')) AS form
+      FROM cur_proj WHERE abstractText IS NOT NULL),
+g AS (SELECT form, min(id) AS group_id, count(*) AS group_size FROM f WHERE form <> '' GROUP BY form
+      HAVING count(*) > 1)
+SELECT f.id AS project_id, g.group_id, g.group_size FROM f JOIN g USING (form)
+""")
+
+FUNDER_PORTFOLIO_SQL = _with("""
+f AS (SELECT regexp_extract(list_filter(links.link, lambda x: x.rel = 'PROJECT')[1].href, '[^/]*$') AS proj,
+             valuePounds.amount AS amount FROM cur_fund WHERE valuePounds.currencyCode = 'GBP'),
+fp AS (SELECT proj, sum(amount) AS s FROM f GROUP BY proj),
+pp AS (SELECT proj, count(*) AS n FROM cur_pub WHERE proj IS NOT NULL GROUP BY proj)
+SELECT p.leadFunder AS lead_funder, count(*) AS n_projects,
+       count(*) FILTER (WHERE lower(regexp_replace(p.status, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) = 'active')
+         AS n_active,
+       CAST(coalesce(sum(fp.s), 0) AS BIGINT) AS total_pounds, CAST(coalesce(sum(pp.n), 0) AS BIGINT) AS n_publications,
+       coalesce(sum(pp.n), 0) / count(*) AS mean_publications
+FROM cur_proj p LEFT JOIN fp ON fp.proj = p.id LEFT JOIN pp ON pp.proj = p.id GROUP BY p.leadFunder
+""")
+
+CONTENT_WORDS_SQL = _with("""
+d AS (SELECT id, regexp_extract_all(lower(title || ' ' || abstractText), '[\\pL\\pN_]+') AS toks FROM cur_proj),
+t AS (SELECT id, unnest(toks) AS tok, unnest(range(len(toks))) AS i FROM d),
+j AS (SELECT t.id, t.i, coalesce(l.lemma, t.tok) AS lemma,
+             CASE WHEN l.term IS NOT NULL THEN l.pos_tag WHEN regexp_matches(t.tok, '^\\pL+$') THEN 'NOUN' END AS tag,
+             coalesce(l.is_stop, false) AS stop
+      FROM t LEFT JOIN lexicon l ON l.term = t.tok),
+c AS (SELECT id, string_agg(lemma, ' ' ORDER BY i) AS content FROM j
+      WHERE NOT stop AND tag IN ('NOUN', 'PROPN', 'ADJ') GROUP BY id)
+SELECT p.id AS project_id, coalesce(c.content, '') AS content FROM cur_proj p LEFT JOIN c ON c.id = p.id
+""")
+
+PRUNE_ENTITIES_SQL = _with("""
+d AS (SELECT id, regexp_extract_all(lower(title || ' ' || abstractText), '[\\pL\\pN_]+') AS toks FROM cur_proj),
+t AS (SELECT id, unnest(toks) AS tok, unnest(range(len(toks))) AS i FROM d),
+j AS (SELECT t.id, t.i, coalesce(l.lemma, t.tok) AS lemma,
+             CASE WHEN l.term IS NOT NULL THEN l.pos_tag WHEN regexp_matches(t.tok, '^\\pL+$') THEN 'NOUN' END AS tag,
+             coalesce(l.is_stop, false) AS stop
+      FROM t LEFT JOIN lexicon l ON l.term = t.tok),
+e AS (SELECT DISTINCT project_id, unnest(string_split(lower(entity), ' ')) AS word FROM doc_entities
+      WHERE entity_type IN ('GPE', 'LOC', 'PERSON')),
+c AS (SELECT id, string_agg(lemma, ' ' ORDER BY i) AS content FROM j
+      WHERE NOT stop AND tag IN ('NOUN', 'PROPN', 'ADJ')
+        AND NOT EXISTS (SELECT 1 FROM e WHERE e.project_id = j.id AND e.word = j.lemma) GROUP BY id)
+SELECT p.id AS project_id, coalesce(c.content, '') AS content FROM cur_proj p LEFT JOIN c ON c.id = p.id
+""")
