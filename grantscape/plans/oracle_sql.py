@@ -356,3 +356,36 @@ c AS (SELECT id, string_agg(lemma, ' ' ORDER BY i) AS content FROM j
         AND NOT EXISTS (SELECT 1 FROM e WHERE e.project_id = j.id AND e.word = j.lemma) GROUP BY id)
 SELECT p.id AS project_id, coalesce(c.content, '') AS content FROM cur_proj p LEFT JOIN c ON c.id = p.id
 """)
+
+# RAKE phrases of every current project: the shared part of the two RAKE statements.
+_RAKE_PHRASES = _with("""
+d AS (SELECT id, regexp_extract_all(title || ' ' || abstractText, '[\\pL\\pN_]+|[^\\pL\\pN_\\s\\pZ\\x{85}]+') AS toks
+      FROM cur_proj WHERE title IS NOT NULL AND abstractText IS NOT NULL),
+t AS (SELECT id, lower(unnest(toks)) AS tok, unnest(range(len(toks))) AS i FROM d),
+f AS (SELECT t.*, regexp_matches(tok, '^[\\pL\\pN_]') AS is_word,
+             tok IN (SELECT term FROM lexicon WHERE is_stop) AS stop FROM t),
+g AS (SELECT *, stop OR (NOT is_word AND length(tok) = 1) AS brk,
+             NOT is_word AND regexp_matches(tok, '[.!?]') AS ender FROM f),
+h AS (SELECT *, CASE WHEN NOT brk AND (lag(brk) OVER w IS NULL OR lag(brk) OVER w OR lag(ender) OVER w)
+                     THEN 1 ELSE 0 END AS start
+      FROM g WINDOW w AS (PARTITION BY id ORDER BY i)),
+k AS (SELECT *, sum(start) OVER (PARTITION BY id ORDER BY i) AS phrase_no FROM h),
+words AS (SELECT *, count(*) OVER (PARTITION BY id, phrase_no) AS plen FROM k WHERE NOT brk),
+ws AS (SELECT *, sum(plen) OVER (PARTITION BY id, tok) / count(*) OVER (PARTITION BY id, tok) AS ws FROM words),
+phrases AS (SELECT id, phrase_no, string_agg(tok, ' ' ORDER BY i) AS phrase,
+                   list_reduce(list(ws ORDER BY i), lambda a, b: a + b) AS score
+            FROM ws GROUP BY id, phrase_no)
+""")
+
+ANNOTATE_RAKE_SQL = _RAKE_PHRASES + """
+SELECT p.id AS project_id,
+       coalesce((SELECT list(phrase ORDER BY score DESC, phrase DESC) FROM phrases q WHERE q.id = p.id), [])
+         AS rake_keywords
+FROM cur_proj p
+"""
+
+RAKE_TOP5_SQL = _RAKE_PHRASES + """
+SELECT id AS project_id, CAST(rank AS INTEGER) AS rank, keyword, score FROM (
+  SELECT id, row_number() OVER (PARTITION BY id ORDER BY score DESC, phrase DESC) AS rank, phrase AS keyword, score
+  FROM phrases) WHERE rank <= 5
+"""
