@@ -20,7 +20,7 @@ from grantscape.operators.normalize import (
     normalize_publications,
 )
 from grantscape.operators.schemas import PROJECT_TABLE
-from grantscape.sources.pages import page_candidates, page_rejects
+from grantscape.sources.pages import fetch_facts, page_candidates, page_rejects
 from grantscape.sources.record_store import load_keyed, save_keyed
 from grantscape.sources.tables import read_table
 
@@ -58,12 +58,14 @@ def collect_endpoint(pages: DataFrame, endpoint: str, out_dir: str, fixed_bound:
     """
     spark = pages.sparkSession
     normalize, keys, schema = ENDPOINTS[endpoint]
-    rejects = page_rejects(pages, (endpoint,))
+    # One small row per fetch, shared by the quarantine and the page choice.
+    facts = storage.checkpointed(fetch_facts(pages, (endpoint,)))
+    rejects = page_rejects(pages, (endpoint,), facts)
     if fixed_bound is not None:
         rejects = rejects.filter(F.col("page") <= fixed_bound)
     rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
 
-    candidates = page_candidates(pages, endpoint, fixed_bound)
+    candidates = page_candidates(pages, endpoint, fixed_bound, facts=facts)
     save_keyed(normalize(candidates, tz), f"{out_dir}/records", keys)
     table = load_keyed(spark, f"{out_dir}/records", schema, keys).select(*schema.fieldNames())
     table.write.mode("errorifexists").parquet(f"{out_dir}/table")

@@ -108,15 +108,17 @@ def page_choice(facts: DataFrame, fixed_bound: int | None = None) -> DataFrame:
 
 
 def page_candidates(pages: DataFrame, endpoint: str, fixed_bound: int | None = None,
-                    record_schema: T.StructType | None = None) -> DataFrame:
+                    record_schema: T.StructType | None = None, facts: DataFrame | None = None) -> DataFrame:
     """Candidate records of one endpoint: the record fields plus ``run_id``, ``page``, ``pos``.
 
     ``pos`` is the 0-based index in the page's array.  Only the latest usable
-    fetch of each kept page contributes.
+    fetch of each kept page contributes.  ``facts`` (from :func:`fetch_facts`)
+    can be passed when already computed, so bodies are not parsed for them again.
     """
     scoped = pages.filter(F.col("endpoint") == F.lit(endpoint))
+    facts = facts if facts is not None else fetch_facts(scoped, (endpoint,))
     chosen = (
-        page_choice(fetch_facts(scoped, (endpoint,)), fixed_bound)
+        page_choice(facts.filter(F.col("endpoint") == F.lit(endpoint)), fixed_bound)
         .filter("kept")
         .select("run_id", "page", "fetched_at")
     )
@@ -135,9 +137,10 @@ def chosen_records(pages: DataFrame, chosen: DataFrame, endpoint: str,
     return exploded.select("record.*", "run_id", "page", "pos", "fetched_at")
 
 
-def page_rejects(pages: DataFrame, endpoints: tuple[str, ...] = ALL_ENDPOINTS) -> DataFrame:
+def page_rejects(pages: DataFrame, endpoints: tuple[str, ...] = ALL_ENDPOINTS,
+                 facts: DataFrame | None = None) -> DataFrame:
     """Every unusable fetch with its reason and whether a later usable fetch replaced it."""
-    facts = fetch_facts(pages, endpoints)
+    facts = facts if facts is not None else fetch_facts(pages, endpoints)
     last_usable = (
         facts.filter(F.col("reason").isNull())
         .groupBy("endpoint", "run_id", "page")
