@@ -224,3 +224,12 @@ def test_rollup_counts_best_topic_and_ancestors(spark, base):
     got = {r.topic_id: (r.n_projects, r.share) for r in taxonomy.taxonomy_rollup(spark, base).collect()}
     assert {k: v[0] for k, v in got.items()} == dict(counts)
     assert all(v[1] == pytest.approx(v[0] / len(best)) for v in got.values())
+
+
+def test_keyed_store_round_trip_equals_current_projects(spark, base):
+    from grantscape.plans import building_blocks, current
+
+    def canon(df):
+        return sorted(json.dumps(r.asDict(recursive=True), sort_keys=True, default=str) for r in df.collect())
+
+    assert canon(building_blocks.keyed_store_roundtrip(spark, base)) == canon(current.current_projects(spark, base))
