@@ -76,9 +76,11 @@ def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: i
     terms = per_sent.groupBy("id", "term").agg(
         F.sum("c").alias("tf"), F.sum("a").alias("tf_a"), F.sum("u").alias("tf_u"),
         F.median("sent").alias("med"), F.count(F.lit(1)).alias("n_sent"), F.max("stop").alias("stop"))
+    # Distinct neighbours as set sizes: bounded by one document's vocabulary,
+    # and one aggregation instead of an expanded distinct count per column.
     neigh = words.groupBy("id", "term").agg(
-        F.count("left").alias("nl"), F.count_distinct("left").alias("dl"),
-        F.count("right").alias("nr"), F.count_distinct("right").alias("dr"))
+        F.count("left").alias("nl"), F.size(F.collect_set("left")).alias("dl"),
+        F.count("right").alias("nr"), F.size(F.collect_set("right")).alias("dr"))
     terms = terms.join(neigh, ["id", "term"])
     doc = terms.groupBy("id").agg(
         F.avg(F.when(~F.col("stop"), F.col("tf"))).alias("mean_tf"),
