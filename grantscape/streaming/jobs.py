@@ -11,7 +11,7 @@ from grantscape.operators.entities import reply_labels
 from grantscape.operators.normalize import normalize_projects
 from grantscape.operators.schemas import record_key_name
 from grantscape.sources.pages import ALL_ENDPOINTS
-from grantscape.streaming.sinks import batch_writer, run_available, state_latest
+from grantscape.streaming.sinks import attempt_path, batch_writer, run_available, state_latest
 
 LANDING = ("run_id", "page", "pos")
 
@@ -82,11 +82,11 @@ def page_records(stream: DataFrame, out: str, checkpoint: str) -> None:
                   .when(records.isNull(), "missing_key"))
         tagged = batch.select("endpoint", "run_id", "page", "fetched_at", reason.alias("reason"),
                               records.alias("records"))
-        tagged.filter(F.col("reason").isNotNull()).drop("records").write.mode("overwrite").parquet(
-            f"{out}/rejects/batch_id={batch_id}")
+        tagged.filter(F.col("reason").isNotNull()).drop("records").write.parquet(
+            attempt_path(f"{out}/rejects", batch_id))
         ok = tagged.filter(F.col("reason").isNull())
         ok.select("endpoint", "run_id", "page", "fetched_at", F.posexplode("records").alias("pos", "record")).select(
-            "endpoint", "run_id", "page", "fetched_at", F.col("pos").cast("int"), "record").write.mode(
-            "overwrite").parquet(f"{out}/records/batch_id={batch_id}")
+            "endpoint", "run_id", "page", "fetched_at", F.col("pos").cast("int"), "record").write.parquet(
+            attempt_path(f"{out}/records", batch_id))
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split))

@@ -1,35 +1,47 @@
-"""Idempotent micro-batch upserts into a versioned Parquet table."""
+"""Idempotent micro-batch upserts into a versioned Parquet table.
+
+Every attempt at a micro-batch writes a new folder ``batch_id=<id>/attempt=<uuid>``;
+nothing is ever overwritten or deleted.  Spark's commit protocol makes an
+attempt's files visible only when it completes, and a replayed batch carries
+the same rows, so readers keep exactly one attempt per batch id.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscape.operators.latest import latest_by_key
 
 
-def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch as partition ``batch_id=<id>`` of ``path``.
+def attempt_path(path: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at micro-batch ``batch_id``."""
+    return f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
-    A batch re-run after a failure rewrites its own partition, never another.
-    """
+
+def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing each micro-batch attempt to its own folder under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        out.write.mode("errorifexists").parquet(attempt_path(path, batch_id))
 
     return write
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """All written rows, one completed attempt per micro-batch (``attempt`` column dropped)."""
+    rows = spark.read.parquet(path)
+    first = F.min("attempt").over(Window.partitionBy("batch_id"))
+    return rows.withColumn("_first", first).filter(F.col("attempt") == F.col("_first")).drop("_first", "attempt")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Latest version of every key across all written batches."""
-    return latest_by_key(spark.read.parquet(path), list(keys), order=tuple(order))
+    return latest_by_key(read_versions(spark, path), list(keys), order=tuple(order))
 
 
 def run_available(query_builder) -> None:
