@@ -65,14 +65,6 @@ def pick(scored: DataFrame, ratio: float) -> DataFrame:
         (F.col("score") > 0) & (F.col("score") >= F.col("_best") * ratio)).drop("_best")
 
 
-def micro_f1(predicted: DataFrame, truth: DataFrame) -> float:
-    """Micro-averaged F1 of ``(doc, label)`` predictions against ``(doc, label)`` truth."""
-    tp = predicted.select("doc", "label").join(truth.select("doc", "label").distinct(), ["doc", "label"]).count()
-    n_pred = predicted.select("doc", "label").distinct().count()
-    n_true = truth.select("doc", "label").distinct().count()
-    return 0.0 if tp == 0 else 2 * tp / (n_pred + n_true)
-
-
 def best_ratio(scored: DataFrame, truth: DataFrame, ratios=RATIOS) -> tuple[float, float]:
     """The ratio of ``RATIOS`` giving the best micro-F1 on ``scored`` training documents, in one pass."""
     t = truth.select("doc", "label").distinct().withColumn("_true", F.lit(True))
