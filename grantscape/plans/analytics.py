@@ -306,3 +306,53 @@ def record_history(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("ct").cast("bigint").alias("n_title_changes"), F.sum("ca").cast("bigint").alias("n_abstract_changes"),
         F.sum("cs").cast("bigint").alias("n_status_changes"),
         F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late_rows"))
+
+
+# --- further reports --------------------------------------------------------------
+
+
+def organisation_partner_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per organisation taking part in current projects: distinct partner organisations and projects.
+
+    Partners are the other lead or participant organisations of the same
+    projects; pairs come from each project's own organisation list, and each
+    pair is counted from both ends.
+    """
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["links"])
+    orgs = F.array_sort(F.array_distinct(F.concat(
+        F.coalesce(link_targets(F.col("links"), "LEAD_ORG"), F.array().cast("array<string>")),
+        F.coalesce(link_targets(F.col("links"), "PARTICIPANT_ORG"), F.array().cast("array<string>")))))
+    p = projects.select(F.col("id").alias("project_id"), orgs.alias("orgs"))
+    per_org = p.select(F.explode("orgs").alias("org_id")).groupBy("org_id").agg(
+        F.count(F.lit(1)).alias("n_projects"))
+    pairs = p.select(F.explode(_safe_pairs(F.col("orgs"))).alias("q")).select("q.a", "q.b").distinct()
+    ends = pairs.select(F.col("a").alias("org_id")).unionAll(pairs.select(F.col("b").alias("org_id")))
+    partners = ends.groupBy("org_id").agg(F.count(F.lit(1)).alias("n_partners"))
+    dim = _org_dim(spark, base_dir)
+    out = per_org.join(partners, "org_id", "left").join(dim, "org_id", "left")
+    return out.select("org_id", "name", "region", "n_projects",
+                      F.coalesce("n_partners", F.lit(0)).cast("bigint").alias("n_partners"))
+
+
+def publication_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per lead funder: days from a project's earliest fund start to its first publication.
+
+    Projects need both a current fund (linked by its first PROJECT link) with a
+    start and a current publication with a non-negative date.  Reports the
+    number of such projects, the mean lag and the exact lower-median lag.
+    """
+    funds = inputs.latest_records(spark, base_dir, "fund_records", ["links", "start"])
+    start = funds.groupBy(link_target(F.col("links"), "PROJECT").alias("project_id")).agg(
+        F.min("start").alias("start")).filter(F.col("start").isNotNull())
+    pubs = inputs.publication_projects(spark, base_dir, ["datePublished"]).filter(
+        F.col("project_id").isNotNull() & (F.col("datePublished") >= 0))
+    first_pub = pubs.groupBy("project_id").agg(F.min("datePublished").alias("first_pub"))
+    projects = inputs.latest_records(spark, base_dir, "project_records", ["leadFunder"]).select(
+        F.col("id").alias("project_id"), F.col("leadFunder").alias("lead_funder"))
+    lag = projects.join(start, "project_id").join(first_pub, "project_id").select(
+        "lead_funder", F.floor((F.col("first_pub") - F.col("start")) / 86400000).cast("bigint").alias("lag_days"))
+    lag = storage.checkpointed(lag)
+    stats = lag.groupBy("lead_funder").agg(F.count(F.lit(1)).alias("n_projects"),
+                                           F.avg("lag_days").alias("mean_lag_days"))
+    med = lower_median(lag, ["lead_funder"], "lag_days").select("lead_funder", F.col("median").alias("median_lag_days"))
+    return null_safe_join(stats, med, ["lead_funder"], "left")

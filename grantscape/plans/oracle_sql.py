@@ -389,3 +389,24 @@ SELECT id AS project_id, CAST(rank AS INTEGER) AS rank, keyword, score FROM (
   SELECT id, row_number() OVER (PARTITION BY id ORDER BY score DESC, phrase DESC) AS rank, phrase AS keyword, score
   FROM phrases) WHERE rank <= 5
 """
+
+ORGANISATION_PARTNER_COUNTS_SQL = _with("""
+o AS (SELECT DISTINCT id, regexp_extract(l.href, '[^/]*$') AS org
+      FROM (SELECT id, unnest(list_filter(links.link, lambda x: x.rel IN ('LEAD_ORG', 'PARTICIPANT_ORG'))) AS l
+            FROM cur_proj)),
+per AS (SELECT org, count(*) AS n_projects FROM o GROUP BY org),
+pa AS (SELECT DISTINCT a.org AS org, b.org AS partner FROM o a JOIN o b ON a.id = b.id AND a.org <> b.org),
+np AS (SELECT org, count(*) AS n_partners FROM pa GROUP BY org)
+SELECT per.org AS org_id, c.name, c.main.region AS region, per.n_projects, coalesce(np.n_partners, 0) AS n_partners
+FROM per LEFT JOIN np USING (org) LEFT JOIN cur_org c ON c.id = per.org
+""")
+
+PUBLICATION_LAG_SQL = _with("""
+s AS (SELECT regexp_extract(list_filter(links.link, lambda x: x.rel = 'PROJECT')[1].href, '[^/]*$') AS proj,
+             min("start") AS st FROM cur_fund GROUP BY 1 HAVING min("start") IS NOT NULL),
+fp AS (SELECT proj, min(datePublished) AS fp FROM cur_pub WHERE proj IS NOT NULL AND datePublished >= 0 GROUP BY proj),
+l AS (SELECT p.leadFunder AS lead_funder, CAST(floor((fp.fp - s.st) / 86400000) AS BIGINT) AS lag
+      FROM cur_proj p JOIN s ON s.proj = p.id JOIN fp ON fp.proj = p.id)
+SELECT lead_funder, count(*) AS n_projects, avg(lag) AS mean_lag_days, quantile_disc(lag, 0.5) AS median_lag_days
+FROM l GROUP BY lead_funder
+""")
