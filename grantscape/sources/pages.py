@@ -117,12 +117,18 @@ def page_candidates(pages: DataFrame, endpoint: str, fixed_bound: int | None = N
     """
     scoped = pages.filter(F.col("endpoint") == F.lit(endpoint))
     facts = facts if facts is not None else fetch_facts(scoped, (endpoint,))
-    chosen = (
-        page_choice(facts.filter(F.col("endpoint") == F.lit(endpoint)), fixed_bound)
-        .filter("kept")
-        .select("run_id", "page", "fetched_at")
-    )
-    return chosen_records(scoped, chosen, endpoint, record_schema)
+    usable = facts.filter((F.col("endpoint") == F.lit(endpoint)) & F.col("reason").isNull()).select(
+        "run_id", "page", "fetched_at")
+    kept = page_choice(facts.filter(F.col("endpoint") == F.lit(endpoint)), fixed_bound).filter("kept").select(
+        "run_id", "page", "fetched_at")
+    # Usable fetches that do not count (superseded, beyond the bound, after the
+    # stop page) are few; removing them by anti-join lets adaptive execution
+    # broadcast that short list instead of shuffling the page bodies.
+    dropped = usable.join(kept, ["run_id", "page", "fetched_at"], "left_anti")
+    parsed = parse_pages(scoped, endpoint, record_schema).filter(F.col("reason").isNull())
+    joined = parsed.join(dropped, ["run_id", "page", "fetched_at"], "left_anti")
+    exploded = joined.select("run_id", "page", "fetched_at", F.posexplode("records").alias("pos", "record"))
+    return exploded.select("record.*", "run_id", "page", "pos", "fetched_at")
 
 
 def chosen_records(pages: DataFrame, chosen: DataFrame, endpoint: str,
