@@ -356,3 +356,25 @@ def publication_lag(spark: SparkSession, base_dir: str) -> DataFrame:
                                            F.avg("lag_days").alias("mean_lag_days"))
     med = lower_median(lag, ["lead_funder"], "lag_days").select("lead_funder", F.col("median").alias("median_lag_days"))
     return null_safe_join(stats, med, ["lead_funder"], "left")
+
+
+def fund_link_issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current funds whose links cannot be followed: no project link, an unknown project or organisation.
+
+    One row per (fund, issue): ``no_project`` (no PROJECT link), ``unknown_project``
+    (its first PROJECT link targets no landed project), ``unknown_funded_org`` (its
+    first FUNDED link targets no landed organisation).
+    """
+    funds = inputs.latest_records(spark, base_dir, "fund_records", ["links"])
+    f = funds.select("id", link_target(F.col("links"), "PROJECT").alias("project_id"),
+                     link_target(F.col("links"), "FUNDED").alias("org_id"))
+    projects = read_table(spark, base_dir, "project_records").select(F.col("id").alias("project_id")).distinct()
+    orgs = read_table(spark, base_dir, "organisation_records").select(F.col("id").alias("org_id")).distinct()
+    f = f.join(projects.withColumn("_p", F.lit(True)), "project_id", "left").join(
+        orgs.withColumn("_o", F.lit(True)), "org_id", "left")
+    issues = F.filter(F.array(
+        F.when(F.col("project_id").isNull(), F.lit("no_project")),
+        F.when(F.col("project_id").isNotNull() & F.col("_p").isNull(), F.lit("unknown_project")),
+        F.when(F.col("org_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown_funded_org")),
+    ), lambda x: x.isNotNull())
+    return f.select(F.col("id").alias("fund_id"), "project_id", "org_id", F.explode(issues).alias("issue"))

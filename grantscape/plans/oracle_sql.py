@@ -410,3 +410,16 @@ l AS (SELECT p.leadFunder AS lead_funder, CAST(floor((fp.fp - s.st) / 86400000)
 SELECT lead_funder, count(*) AS n_projects, avg(lag) AS mean_lag_days, quantile_disc(lag, 0.5) AS median_lag_days
 FROM l GROUP BY lead_funder
 """)
+
+FUND_LINK_ISSUES_SQL = _with("""
+f AS (SELECT id,
+             regexp_extract(list_filter(links.link, lambda x: x.rel = 'PROJECT')[1].href, '[^/]*$') AS project_id,
+             regexp_extract(list_filter(links.link, lambda x: x.rel = 'FUNDED')[1].href, '[^/]*$') AS org_id
+      FROM cur_fund),
+r AS (SELECT id, project_id, org_id, 'no_project' AS issue FROM f WHERE project_id IS NULL
+      UNION ALL SELECT id, project_id, org_id, 'unknown_project' FROM f
+                WHERE project_id IS NOT NULL AND project_id NOT IN (SELECT id FROM project_records)
+      UNION ALL SELECT id, project_id, org_id, 'unknown_funded_org' FROM f
+                WHERE org_id IS NOT NULL AND org_id NOT IN (SELECT id FROM organisation_records))
+SELECT id AS fund_id, project_id, org_id, issue FROM r
+""")
