@@ -72,16 +72,16 @@ def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: i
     # term statistics
     per_sent = words.groupBy("id", "term", "sent").agg(
         F.count(F.lit(1)).alias("c"), F.count_if("acronym").alias("a"), F.count_if("capital").alias("u"),
-        F.max("stop").alias("stop"))
+        F.max("stop").alias("stop"), F.collect_list("left").alias("ls"), F.collect_list("right").alias("rs"))
+    # Neighbour lists ride along with the sentence counts, so one aggregation per
+    # (document, term) gives every statistic; their sizes are bounded by one document.
     terms = per_sent.groupBy("id", "term").agg(
         F.sum("c").alias("tf"), F.sum("a").alias("tf_a"), F.sum("u").alias("tf_u"),
-        F.median("sent").alias("med"), F.count(F.lit(1)).alias("n_sent"), F.max("stop").alias("stop"))
-    # Distinct neighbours as set sizes: bounded by one document's vocabulary,
-    # and one aggregation instead of an expanded distinct count per column.
-    neigh = words.groupBy("id", "term").agg(
-        F.count("left").alias("nl"), F.size(F.collect_set("left")).alias("dl"),
-        F.count("right").alias("nr"), F.size(F.collect_set("right")).alias("dr"))
-    terms = terms.join(neigh, ["id", "term"])
+        F.median("sent").alias("med"), F.count(F.lit(1)).alias("n_sent"), F.max("stop").alias("stop"),
+        F.flatten(F.collect_list("ls")).alias("ls"), F.flatten(F.collect_list("rs")).alias("rs"))
+    terms = terms.select("id", "term", "tf", "tf_a", "tf_u", "med", "n_sent", "stop",
+                         F.size("ls").alias("nl"), F.size(F.array_distinct("ls")).alias("dl"),
+                         F.size("rs").alias("nr"), F.size(F.array_distinct("rs")).alias("dr"))
     doc = terms.groupBy("id").agg(
         F.avg(F.when(~F.col("stop"), F.col("tf"))).alias("mean_tf"),
         F.stddev_pop(F.when(~F.col("stop"), F.col("tf"))).alias("std_tf"),
