@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from grantscape.llm.texts import ALPHANUMERIC, slices, span_hashes, text_bytes, word_spans
 
 #: Labelled rows the model is fitted on, the first in order of their ids' hashes.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 8_000
 #: Features, out of all in the sample, that may get a weight.
 FEATURES = 4_000
 #: Lengths of the word beginnings that count as features of their own.
@@ -70,7 +70,7 @@ def _sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label_id
     table = texts.select("grade", "text").mapInArrow(read, "grade int, keys binary").limit(2 * rows).toArrow()  # ids may repeat in docs
     keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
     grades = np.asarray(table.column("grade"), np.int64)
-    return grades, np.repeat(np.arange(len(keys)), [len(x) for x in keys]), np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    return grades, np.repeat(np.arange(len(keys), dtype=np.int32), [len(x) for x in keys]), np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
 def _telling(grades: np.ndarray, row: np.ndarray, key: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
