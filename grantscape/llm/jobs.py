@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from grantscape.llm import contamination, mixing, simhash, token_files, toxicity
+from grantscape.llm import contamination, context_tree, mixing, simhash, token_files, toxicity, word_frequency
 from grantscape.storage import new_run_dir
 
 
@@ -55,3 +55,11 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every use of a document in the mixed training order: its source, epoch, block and place in the block."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "source", mixing.text_tokens().alias("tokens"))
     return mixing.mix(docs, tokens=F.col("tokens")).select("document.*", "epoch", "block", "place")
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log probability by a context tree, and by word frequencies; a seventh of the ids is held out of both."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    docs = _table(spark, base_dir, "documents").select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    scored = word_frequency.score_by_words(context_tree.score_texts(docs))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
