@@ -13,57 +13,128 @@ trace, and any file system that Spark knows can hold them.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import zlib
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from grantscape.llm.texts import ALPHANUMERIC, NOT_SPACE, slices, span_hashes, text_bytes
+
 #: A new file starts when the frames of the last have this many bytes.
 FILE_BYTES = 64 << 20
-#: Characters of distinct pieces whose ids a task remembers.
-REMEMBERED = 16 << 20
+#: Distinct pieces whose ids a worker remembers.
+REMEMBERED = 1 << 20
 
 _TABLE_FRAME, _HAS_CHECKSUMS, _TABLE_END = 0x184D2A5E, 0x80, bytes.fromhex("b1ea928f")
 
-# Unicode white space. Byte-level BPE never joins what stands before white space with it,
-# nor ASCII letters or digits with the punctuation after them, so a text may be encoded in
-# the pieces that end there.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[A-Za-z0-9]+(?=[,.!?;:$%*&#|])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_GRAPHIC = np.zeros(256, bool)
+_GRAPHIC[0x21:0x7F] = True
+_ALPHANUMERIC = ALPHANUMERIC.copy()
+_ALPHANUMERIC[0x80:] = False
+_PUNCTUATION = np.isin(np.arange(256), list(b",.!?;:$%*&#|"))
+_LATIN = 0xC3  # first byte of the letters from U+00C0 to U+00FF, and of two signs that the cut below leaves out
+
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Byte-level BPE writes a byte without a visible Latin-1 character as the next letter from U+0100.
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cuts texts where a byte-level BPE with the usual split pattern never joins two characters.
+
+    That is before white space after a character that is none, and between a letter or
+    digit and a punctuation mark.  Where the character before is neither ASCII nor a
+    Latin letter, there is no cut, only a longer piece.  Returns start, end and row.
+    """
+    size = int(offsets[-1])
+    text = data[:size]
+    cut = np.zeros(size + 1, bool)
+    latin = np.zeros(size, bool)
+    latin[1:] = (text[:-1] == _LATIN) & (text[1:] != 0x97) & (text[1:] != 0xB7)
+    cut[1:size] = ((_GRAPHIC[text] | latin)[:-1] & ~NOT_SPACE[text[1:]]) | ((_ALPHANUMERIC[text] | latin)[:-1] & _PUNCTUATION[text[1:]])
+    cut[offsets] = True
+    cut[size] = False
+    starts = np.flatnonzero(cut)
+    return starts, np.append(starts[1:], size)[:len(starts)], np.searchsorted(offsets, starts, "right") - 1
 
 
 class Encoder:
     """Encodes texts with a byte-level BPE of the tokenizers library, each distinct piece once."""
 
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # a text that spells a special token is ordinary text
-        self.known: dict[str, bytes] = {}
-        self.size = 0
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        new = [x for x in pieces if x not in self.known]
-        self.size += sum(map(len, new))
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = array("I", encoded.ids).tobytes()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.places, self.lengths, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        ids, lengths, merge = array("I"), [], self.tokenizer.model.tokenize
+        plain = np.array([_WORD.fullmatch(x) is not None for x in texts], bool)
+        keys = np.concatenate((keys[plain], keys[~plain]))
+        for word in (x for x, is_word in zip(texts, plain) if is_word):  # one word needs no splitting, only the merges
+            new = [x.id for x in merge(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+            ids.extend(new)
+            lengths.append(len(new))
+        texts = [x for x, is_word in zip(texts, plain) if not is_word]
+        for at in range(0, len(texts), 4096):
+            for encoded in self.tokenizer.encode_batch_fast(texts[at:at + 4096], add_special_tokens=False):
+                new = encoded.ids
+                ids.extend(new)
+                lengths.append(len(new))
+        lengths = np.array(lengths, np.int64)
+        places = len(self.ids) + np.cumsum(lengths) - lengths
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys, self.places, self.lengths = (np.insert(old, at, new[order]) for old, new in ((self.keys, keys), (self.places, places), (self.lengths, lengths)))
+        self.ids = np.concatenate((self.ids, np.frombuffer(ids, np.uint32)))
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a column, one after another, and the offsets of its rows."""
+        if len(self.keys) > REMEMBERED:
+            self._forget()
+        data, offsets = text_bytes(column, lower=False)
+        starts, ends, row = pieces(data, offsets)
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
+        keys, first, number = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.keys, keys)
+        new = np.append(self.keys, np.uint64(0))[at] != keys if len(self.keys) else np.ones(len(keys), bool)
+        raw = data.tobytes()
+        self._learn(keys[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        at = np.searchsorted(self.keys, keys)[number]
+        lengths = self.lengths[at]
+        shift = np.cumsum(lengths) - lengths
+        ids = self.ids[np.repeat(self.places[at] - shift, lengths) + np.arange(lengths.sum())]
+        return ids, np.concatenate(([0], np.cumsum(np.bincount(row, lengths, len(column)).astype(np.int64))))
+
+
+def _worker_encoder(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker, which lives on from task to task.
+
+    Spark sends this module's functions anew with every task, so the encoder is kept in
+    the installed library's module, the place that stays.
+    """
+    import tokenizers
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self.size > REMEMBERED:
-            self.known, self.size = {}, 0
-        pieces = [_PIECE.findall(x) for x in texts]
-        self._learn(set().union(*pieces))
-        return [b"".join(map(self.known.__getitem__, x)) for x in pieces]
+    kept = vars(tokenizers).setdefault("_kept_encoder", {})
+    if tokenizer not in kept:
+        kept.clear()
+        kept[tokenizer] = Encoder(tokenizer)
+    return kept[tokenizer]
 
 
 class SeekableFile:
@@ -124,15 +195,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
     order = [F.asc_nulls_first("id"), F.xxhash64("text").asc()]
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, closing = Encoder(tokenizer), struct.pack("<I", end)
+        encoder, closing = _worker_encoder(tokenizer), struct.pack("<I", end)
         file, ids, number, part = SeekableFile(), [], 0, TaskContext.get().partitionId()
         out = lambda: pa.RecordBatch.from_pydict({"file": pa.array([file.close({"part": part, "number": number, "ids": ids})[:-4]], pa.binary())})
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                names = rows.column("name").to_pylist()
-                for name, encoded in zip(names, encoder.encode(rows.column("text").to_pylist())):
-                    file.add(encoded + closing)
+            for rows in slices(batch, "text", 4 << 20):
+                encoded, cuts = encoder.encode(rows.column("text"))
+                for name, start, stop in zip(rows.column("name").to_pylist(), cuts, cuts[1:]):
+                    file.add(encoded[start:stop].astype("<u4").tobytes() + closing)
                     ids.append(name)
                     if file.size >= FILE_BYTES:
                         yield out()
