@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from grantscape.llm import contamination, context_tree, mixing, simhash, token_files, toxicity, word_frequency
-from grantscape.storage import new_run_dir
+from grantscape.llm import contamination, context_tree, decision_list, hosts, licences, mixing, simhash, style_tree, token_files, toxicity, word_frequency
+from grantscape.storage import materialize, new_run_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,26 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     scored = word_frequency.score_by_words(context_tree.score_texts(docs))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every document's text and whether it is kept: by fixed limits, then by rules learned from the labels."""
+    statistics = materialize(decision_list.text_statistics(_table(spark, base_dir, "documents")), new_run_dir(spark, "text_statistics"))
+    rules = decision_list.fit_rules(statistics, _table(spark, base_dir, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return statistics.select("doc_id", *decision_list.COUNTS, failed.alias("base_failed"), (~failed & decision_list.verdict(rules)).alias("kept"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.find_licences(_table(spark, base_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's url may be used, by the crawl's rules and the links between hosts."""
+    return hosts.judge_urls(_table(spark, base_dir, "pages"), allow=["example.net/en/", "org/fr/"], block=["net/", "example.com/de/"])
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return style_tree.main_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
