@@ -28,6 +28,8 @@ PHRASE_WORDS = 10
 #: Item text sent to the tasks in one pass.
 BLOCK_BYTES = 16 << 20
 SAMPLE_EVERY = 8
+#: Text in one index.
+SHARD_BYTES = 8 << 20
 
 
 class WaveletMatrix:
@@ -228,7 +230,7 @@ def _with_passages(docs: DataFrame, benchmark: DataFrame, text: str, item_id: st
         def scan(batches: Iterator[pa.RecordBatch], items: pa.Table = items, earlier: bool = earlier) -> Iterator[pa.RecordBatch]:
             phrases = Phrases(items, phrase_words)
             for batch in batches:
-                for part in slices(batch, text):
+                for part in slices(batch, text, SHARD_BYTES):
                     found = Found(part, text, phrases, part.column(column) if earlier else None)
                     yield pa.RecordBatch.from_arrays([*(part.column(x) for x in columns), found.column()], [*columns, column])
 

@@ -26,6 +26,8 @@ from grantscape.storage import materialize, new_run_dir
 
 DEPTH = 5
 BLOCK_STRINGS = 4_000_000
+#: Text whose strings are counted before they are sent on.
+COUNTED_BYTES = 8 << 20
 #: Contexts of this many bytes are never split between blocks.
 TOP = 2
 
@@ -53,7 +55,7 @@ def strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_strings(texts: DataFrame) -> DataFrame:
     """``string`` and ``n``, how often texts that are not ``held_out`` have it; columns ``text`` and ``held_out``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (x for batch in batches for x in slices(batch, "text")):
+        for part in (x for batch in batches for x in slices(batch, "text", COUNTED_BYTES)):
             found, offsets = strings(part.column("text"))
             used = np.repeat(~np.asarray(part.column("held_out")).astype(bool), np.diff(offsets))
             key, n = np.unique(found[used], return_counts=True)
@@ -182,7 +184,7 @@ def _score(texts: DataFrame, text: str, table: Table) -> DataFrame:
     names = texts.columns
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (x for batch in batches for x in slices(batch, text, 2 << 20)):
+        for part in (x for batch in batches for x in slices(batch, text)):
             found, offsets = strings(part.column(text))
             new = np.add.reduceat(shared.value.get(found).astype(np.float64), offsets[:-1]) + np.asarray(part.column("score"))
             yield pa.RecordBatch.from_arrays([pa.array(new) if x == "score" else part.column(x) for x in names], names)

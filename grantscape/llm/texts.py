@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A batch is worked off in slices of about this many bytes, so memory stays bounded.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 #: ASCII white space, the only bytes that separate plain words.
 _SPACE = np.zeros(256, bool)

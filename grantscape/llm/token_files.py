@@ -32,7 +32,7 @@ from grantscape.llm.texts import ALPHANUMERIC, NOT_SPACE, slices, span_hashes, t
 #: A new file starts when the frames of the last have this many bytes.
 FILE_BYTES = 64 << 20
 #: Distinct pieces whose ids a worker remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 
 _TABLE_FRAME, _HAS_CHECKSUMS, _TABLE_END = 0x184D2A5E, 0x80, bytes.fromhex("b1ea928f")
 
@@ -199,7 +199,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
         file, ids, number, part = SeekableFile(), [], 0, TaskContext.get().partitionId()
         out = lambda: pa.RecordBatch.from_pydict({"file": pa.array([file.close({"part": part, "number": number, "ids": ids})[:-4]], pa.binary())})
         for batch in batches:
-            for rows in slices(batch, "text", 4 << 20):
+            for rows in slices(batch, "text"):
                 encoded, cuts = encoder.encode(rows.column("text"))
                 for name, start, stop in zip(rows.column("name").to_pylist(), cuts, cuts[1:]):
                     file.add(encoded[start:stop].astype("<u4").tobytes() + closing)

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from grantscape.llm.texts import NOT_SPACE, slices, span_hashes, text_bytes, word_spans
 from grantscape.storage import materialize, new_run_dir, shuffle_partitions
 
+#: Text whose words are sent together.
+SENT_BYTES = 8 << 20
+
 _END = np.uint64(0)  # stands for the end of a text, a word of its own
 _ARRAYS = ["words", "trained", "uses", "texts", "counts"]
 
@@ -54,7 +57,7 @@ def score_by_words(docs: DataFrame, held_out: str = "held_out", text: str = "tex
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for part in (x for batch in batches for x in slices(batch, text)):
+        for part in (x for batch in batches for x in slices(batch, text, SENT_BYTES)):
             words, trained, used, row, count, n_tokens = _slice_words(part, text, held_out)
             bucket = (words % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
