@@ -147,7 +147,7 @@ def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: i
     prod = F.when(n == 1, s_of(0)).when(n == 2, s_of(0) * s_of(1))
     total = F.when(n == 1, s_of(0)).when(n == 2, s_of(0) + s_of(1))
     if max_len >= 3:
-        p = (bg(0) / tf_of(0)) * (bg(1) / tf_of(1))
+        p = (bg(0) / tf_of(0)) * (bg(1) / tf_of(2))
         inner_stop = F.col("stops")[1]
         prod = prod.when(n == 3, F.when(inner_stop, s_of(0) * s_of(2) * (2 - p)).otherwise(s_of(0) * s_of(1) * s_of(2)))
         total = total.when(n == 3, F.when(inner_stop, s_of(0) + s_of(2) - (1 - p)).otherwise(

@@ -143,3 +143,80 @@ def test_yake_keeps_at_most_twenty_and_drops_near_duplicates(spark):
     assert len(kw) == 1 and 0 < len(kw[0].yake_keywords) <= 20
     for p in kw[0].yake_keywords:
         assert 1 <= len(p.split(" ")) <= 3
+
+
+def _plain_yake(text, stop_words, top=20):
+    """The scoring worked out term by term, from the description in the module."""
+    import math
+    import re
+    import statistics
+    from collections import Counter, defaultdict
+
+    term = lambda w: w.lower()[:-1] if len(w) > 3 and w.lower().endswith("s") else w.lower()
+    is_stop = lambda w: w.lower() in stop_words or len(term(w)) < 3
+    words, sentence, start = [], 0, True
+    for pos, token in enumerate(re.findall(r"\w+|[^\w\s]+", text)):
+        if re.match(r"\w", token):
+            words.append((pos, token, sentence, start))
+            start = False
+        elif re.search("[.!?]", token):
+            sentence, start = sentence + 1, True
+    tf, upper, capital, sentences, stop = Counter(), Counter(), Counter(), defaultdict(set), {}
+    left, right, pairs = defaultdict(list), defaultdict(list), Counter()
+    for i, (pos, token, s, first) in enumerate(words):
+        t = term(token)
+        tf[t] += 1
+        upper[t] += len(token) > 1 and token.isalpha() and token.isupper()
+        capital[t] += token[0].isupper() and not first
+        sentences[t].add(s)
+        stop[t] = stop.get(t, False) or is_stop(token)
+        if i + 1 < len(words) and words[i + 1][0] == pos + 1:
+            other = term(words[i + 1][1])
+            right[t].append(other)
+            left[other].append(t)
+            pairs[t, other] += 1
+    used = [n for t, n in tf.items() if not stop[t]]
+    n_sentences = max(s for _, _, s, _ in words) + 1
+    score = {}
+    for t, n in tf.items():
+        variety = sum(len(set(x[t])) / len(x[t]) if x[t] else 0 for x in (left, right))
+        rel = 1 + variety * n / max(used)
+        case = max(upper[t], capital[t]) / (1 + math.log(n))
+        place = math.log(math.log(3 + statistics.median(sentences[t])))
+        freq = n / (statistics.mean(used) + statistics.pstdev(used))
+        score[t] = rel * place / (case + freq / rel + len(sentences[t]) / n_sentences / rel)
+    found = {}
+    for i in range(len(words)):
+        for n in (1, 2, 3):
+            part = words[i:i + n]
+            if len(part) < n or part[-1][0] != part[0][0] + n - 1 or any(re.search(r"\d", w[1]) for w in part) or is_stop(part[0][1]) or is_stop(part[-1][1]):
+                continue
+            found.setdefault(" ".join(w[1].lower() for w in part), []).append([w[1] for w in part])
+    ranked = []
+    for place, (key, uses) in enumerate(found.items()):
+        terms = [term(w) for w in uses[0]]
+        product, total = 1, 0
+        for t, w in zip(terms, uses[0]):
+            if not is_stop(w):
+                product, total = product * score[t], total + score[t]
+        if len(terms) == 3 and is_stop(uses[0][1]):
+            p = pairs[terms[0], terms[1]] / tf[terms[0]] * pairs[terms[1], terms[2]] / tf[terms[2]]
+            product, total = product * (2 - p), total - (1 - p)
+        ranked.append((product / (len(uses) * (1 + total)), place, key, " ".join(uses[0])))
+    return {surface: s for s, _, _, surface in ranked}
+
+
+def test_yake_ranks_by_the_described_scores(spark):
+    text = ("Solar cells of silicon convert light. The cost of silicon fell, and cells of glass follow. Researchers at NASA test Solar panels of glass in orbit. "
+            "Panels of silicon age. Light of stars and light of lamps differ. Cells of glass and panels of glass break")
+    stop_words = {"the", "of", "and", "at", "in"}
+    scores = _plain_yake(text, stop_words)
+    got = yake.yake_keywords(tokenize(_docs(spark, [text])), _stops(spark, sorted(stop_words)), top=200, dedup_threshold=1.0).first().yake_keywords
+    assert sorted(got) == sorted(scores)
+    assert [round(scores[x], 9) for x in got] == sorted(round(x, 9) for x in scores.values())
+
+
+def test_yake_drops_what_resembles_a_kept_phrase(spark):
+    docs = _docs(spark, ["aaaaaaaaaaaa. aaaaaaaaaaab. aaaaaaaaaabb."])
+    got = yake.yake_keywords(tokenize(docs), _stops(spark, ["the"])).first().yake_keywords
+    assert got == ["aaaaaaaaaaaa", "aaaaaaaaaabb"]
