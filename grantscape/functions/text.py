@@ -46,3 +46,9 @@ def record_key(cols: Sequence[str]) -> Column:
     if not cols:
         raise ValueError("record_key needs at least one key column")
     return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("None")) for c in cols])
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value; false for null, blank, cut-off or followed by other text."""
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.coalesce(F.size(alone) == 1, F.lit(False))

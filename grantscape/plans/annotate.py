@@ -149,7 +149,7 @@ def entity_label_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     res = res.filter(F.col("label").isNotNull())
     return res.groupBy("label").agg(
         F.count_distinct("project_id").alias("n_projects"),
-        F.avg(F.col("support").cast("double")).alias("mean_support"),
+        F.avg(F.col("support").try_cast("double")).alias("mean_support"),
     )
 
 

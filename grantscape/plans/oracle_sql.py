@@ -249,12 +249,14 @@ runs AS (SELECT endpoint, run_id, max(tp) FILTER (WHERE page = 1) AS total_pages
                 min(page) FILTER (WHERE n = 0) AS stop_page FROM l GROUP BY ALL),
 k AS (SELECT l.*, r.total_pages, r.stop_page, coalesce(r.total_pages, 1) AS bound FROM l JOIN runs r USING (endpoint, run_id))
 SELECT endpoint, run_id, any_value(total_pages) AS total_pages, any_value(stop_page) AS stop_page,
-       count(*) FILTER (WHERE page <= bound AND (stop_page IS NULL OR page < stop_page)) AS n_kept,
+       count(page) FILTER (WHERE page <= bound AND (stop_page IS NULL OR page < stop_page)) AS n_kept,
        CAST(coalesce(sum(n) FILTER (WHERE page <= bound AND (stop_page IS NULL OR page < stop_page)), 0) AS BIGINT)
          AS n_records,
        greatest(least(any_value(bound), coalesce(any_value(stop_page) - 1, any_value(bound))), 0)
-         - count(*) FILTER (WHERE page <= bound AND (stop_page IS NULL OR page < stop_page)) AS n_missing
-FROM k GROUP BY endpoint, run_id
+         - count(page) FILTER (WHERE page <= bound AND (stop_page IS NULL OR page < stop_page)) AS n_missing
+FROM (SELECT endpoint, run_id, page, n, total_pages, stop_page, coalesce(bound, 1) AS bound
+      FROM (SELECT DISTINCT endpoint, run_id FROM api_pages) LEFT JOIN k USING (endpoint, run_id))
+GROUP BY endpoint, run_id
 """
 
 TAXONOMY_ANCESTORS_SQL = """

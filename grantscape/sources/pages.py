@@ -18,27 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grantscape.functions.text import is_json
 from grantscape.operators.schemas import RECORD_SCHEMAS, record_key_name
 
 ALL_ENDPOINTS = ("projects", "outcomes/publications", "organisations", "funds")
 
 
-# Field that the JSON reader fills with the raw text of a body it could not
-# read against the schema (malformed JSON, or a value of another type).
-CORRUPT = "_unreadable"
-_READ_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
-
-
-def _reason(body: Column, records: Column, unreadable: Column) -> Column:
-    """Why a fetch is unusable, or null when it is usable; checked in this order.
-
-    The body is parsed once against the schema; only bodies the reader flagged
-    are parsed again, to tell malformed JSON from a well-formed body of
-    another shape.
-    """
+def unusable_reason(body: Column, records: Column) -> Column:
+    """Why a fetch is unusable, or null when it is usable; checked in this order."""
     return (
         F.when(body.isNull(), F.lit("no_body"))
-        .when(unreadable.isNotNull() & F.try_parse_json(body).isNull(), F.lit("bad_json"))
+        .when(~is_json(body), F.lit("bad_json"))
         .when(records.isNull(), F.lit("missing_key"))
     )
 
@@ -50,12 +40,11 @@ def parse_pages(pages: DataFrame, endpoint: str, record_schema: T.StructType | N
     body_schema = T.StructType([
         T.StructField(key, T.ArrayType(schema, True), True),
         T.StructField("totalPages", T.LongType(), True),
-        T.StructField(CORRUPT, T.StringType(), True),
     ])
-    parsed = F.from_json(F.col("body"), body_schema, _READ_OPTIONS)
+    parsed = F.from_json(F.col("body"), body_schema)
     return pages.filter(F.col("endpoint") == F.lit(endpoint)).select(
         "endpoint", "run_id", "page", "fetched_at", "status",
-        _reason(F.col("body"), parsed[key], parsed[CORRUPT]).alias("reason"),
+        unusable_reason(F.col("body"), parsed[key]).alias("reason"),
         parsed["totalPages"].cast("int").alias("total_pages"),
         parsed[key].alias("records"),
     )
@@ -70,15 +59,15 @@ def fetch_facts(pages: DataFrame, endpoints: tuple[str, ...] = ALL_ENDPOINTS) ->
     keys = {e: record_key_name(e) for e in endpoints}
     body_schema = T.StructType(
         [T.StructField(k, T.ArrayType(T.StructType([]), True), True) for k in sorted(set(keys.values()))]
-        + [T.StructField("totalPages", T.LongType(), True), T.StructField(CORRUPT, T.StringType(), True)]
+        + [T.StructField("totalPages", T.LongType(), True)]
     )
-    parsed = F.from_json(F.col("body"), body_schema, _READ_OPTIONS)
+    parsed = F.from_json(F.col("body"), body_schema)
     records = F.lit(None).cast("array<struct<>>")
     for e, k in keys.items():
         records = F.when(F.col("endpoint") == F.lit(e), parsed[k]).otherwise(records)
     return pages.filter(F.col("endpoint").isin(list(endpoints))).select(
         "endpoint", "run_id", "page", "fetched_at", "status",
-        _reason(F.col("body"), records, parsed[CORRUPT]).alias("reason"),
+        unusable_reason(F.col("body"), records).alias("reason"),
         parsed["totalPages"].cast("int").alias("total_pages"),
         F.size(records).alias("n_records"),
     )
@@ -160,8 +149,12 @@ def page_rejects(pages: DataFrame, endpoints: tuple[str, ...] = ALL_ENDPOINTS,
 
 
 def page_coverage(pages: DataFrame, endpoints: tuple[str, ...] = ALL_ENDPOINTS) -> DataFrame:
-    """Per (endpoint, run_id): page bound, empty-page stop, kept and missing pages, records."""
-    choice = page_choice(fetch_facts(pages, endpoints))
+    """Per (endpoint, run_id): page bound, empty-page stop, kept and missing pages, records.
+
+    A run without any usable fetch has its row too: nothing kept, and page 1 missing.
+    """
+    facts = fetch_facts(pages, endpoints)
+    choice = page_choice(facts)
     per_run = choice.groupBy("endpoint", "run_id").agg(
         F.max("run_total_pages").alias("total_pages"),
         F.max("stop_page").alias("stop_page"),
@@ -169,6 +162,7 @@ def page_coverage(pages: DataFrame, endpoints: tuple[str, ...] = ALL_ENDPOINTS)
         F.count_if(F.col("kept")).alias("n_kept"),
         F.coalesce(F.sum(F.when(F.col("kept"), F.col("n_records"))), F.lit(0)).cast("bigint").alias("n_records"),
     )
+    per_run = facts.select("endpoint", "run_id").distinct().join(per_run, ["endpoint", "run_id"], "left").fillna(1, ["bound"]).fillna(0, ["n_kept", "n_records"])
     last = F.least(F.col("bound"), F.coalesce(F.col("stop_page") - 1, F.col("bound")))
     return per_run.select(
         "endpoint", "run_id", F.col("total_pages").cast("int").alias("total_pages"),

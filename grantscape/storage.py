@@ -1,7 +1,7 @@
 """Where jobs keep intermediate and final tables.
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``.
-When the session has none (a laptop, a test), the folder falls back to one under
+When a local session has none (a laptop, a test), the folder falls back to one under
 the SQL warehouse and is registered as the checkpoint folder, so ``checkpoint()``
 and written tables share one root.  Each job run writes under its own fresh
 sub-folder, so a run never deletes what another run wrote.
@@ -22,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_grantscape_work"
     if spark.sparkContext.getCheckpointDir() is None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantscape.operators.entities import reply_labels
 from grantscape.operators.normalize import normalize_projects
 from grantscape.operators.schemas import record_key_name
-from grantscape.sources.pages import ALL_ENDPOINTS
+from grantscape.sources.pages import ALL_ENDPOINTS, unusable_reason
 from grantscape.streaming.sinks import attempt_path, batch_writer, run_available, state_latest
 
 LANDING = ("run_id", "page", "pos")
@@ -78,15 +78,14 @@ def page_records(stream: DataFrame, out: str, checkpoint: str) -> None:
         records = F.lit(None).cast("array<string>")
         for e in ALL_ENDPOINTS:
             records = F.when(F.col("endpoint") == F.lit(e), parsed[record_key_name(e)]).otherwise(records)
-        reason = (F.when(F.col("body").isNull(), "no_body").when(F.try_parse_json("body").isNull(), "bad_json")
-                  .when(records.isNull(), "missing_key"))
-        tagged = batch.select("endpoint", "run_id", "page", "fetched_at", reason.alias("reason"),
-                              records.alias("records"))
+        tagged = batch.select("endpoint", "run_id", "page", "fetched_at",
+                              unusable_reason(F.col("body"), records).alias("reason"), records.alias("records")).persist()
         tagged.filter(F.col("reason").isNotNull()).drop("records").write.parquet(
             attempt_path(f"{out}/rejects", batch_id))
         ok = tagged.filter(F.col("reason").isNull())
         ok.select("endpoint", "run_id", "page", "fetched_at", F.posexplode("records").alias("pos", "record")).select(
             "endpoint", "run_id", "page", "fetched_at", F.col("pos").cast("int"), "record").write.parquet(
             attempt_path(f"{out}/records", batch_id))
+        tagged.unpersist()
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split))

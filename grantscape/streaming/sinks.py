@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscape.operators.latest import latest_by_key
@@ -35,8 +35,9 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """All written rows, one completed attempt per micro-batch (``attempt`` column dropped)."""
     rows = spark.read.parquet(path)
-    first = F.min("attempt").over(Window.partitionBy("batch_id"))
-    return rows.withColumn("_first", first).filter(F.col("attempt") == F.col("_first")).drop("_first", "attempt")
+    # One small row per micro-batch; partition values alone, so no rows are moved.
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
