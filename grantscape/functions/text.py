@@ -52,3 +52,13 @@ def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value; false for null, blank, cut-off or followed by other text."""
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     return F.coalesce(F.size(alone) == 1, F.lit(False))
+
+
+def doi_form(doi: Column) -> Column:
+    """A DOI trimmed, lower-cased and without a resolver's address, for comparison."""
+    return F.regexp_replace(trimmed_lower(doi), r"^https?://[^/]*/", "")
+
+
+def title_form(title: Column) -> Column:
+    """A title or name lower-cased, with one space for whatever is no letter or digit, for comparison."""
+    return F.trim(F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]+", " "))

@@ -41,15 +41,25 @@ def signatures(sets: DataFrame, bands: int, rows: int) -> DataFrame:
 
 def near_duplicate_pairs(docs: DataFrame, n: int = 3, bands: int = 20, rows: int = 5,
                          min_similarity: float = 0.5) -> DataFrame:
-    """``(id_a, id_b, similarity)``, ``id_a < id_b``, for candidate pairs with exact Jaccard >= ``min_similarity``."""
-    sets = storage.checkpointed(shingles(docs, n))
+    """``(id_a, id_b, similarity)``, ``id_a < id_b``, for candidate pairs with exact Jaccard >= ``min_similarity``.
+
+    Texts with equal shingles are searched once, so copies meet only in the result.
+    """
+    members = storage.checkpointed(shingles(docs, n).withColumn("same", F.sha2(F.array_join(F.array_sort("shingles"), "\n"), 256)))
+    sets = storage.checkpointed(members.groupBy("same").agg(F.first("shingles").alias("shingles")).withColumnRenamed("same", "id"))
     sig = storage.checkpointed(signatures(sets, bands, rows))
     a, b = sig.alias("a"), sig.alias("b")
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                  & (F.col("a.id") < F.col("b.id"))).select(F.col("a.id").alias("id_a"),
-                                                            F.col("b.id").alias("id_b")).distinct()
-    sa = sets.select(F.col("id").alias("id_a"), F.col("shingles").alias("sa"))
-    sb = sets.select(F.col("id").alias("id_b"), F.col("shingles").alias("sb"))
-    j = cand.join(sa, "id_a").join(sb, "id_b")
+                  & (F.col("a.id") < F.col("b.id"))).select(F.col("a.id").alias("same_a"),
+                                                            F.col("b.id").alias("same_b")).distinct()
+    sa = sets.select(F.col("id").alias("same_a"), F.col("shingles").alias("sa"))
+    sb = sets.select(F.col("id").alias("same_b"), F.col("shingles").alias("sb"))
     sim = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    return j.select("id_a", "id_b", sim.alias("similarity")).filter(F.col("similarity") >= min_similarity)
+    near = cand.join(sa, "same_a").join(sb, "same_b").select("same_a", "same_b", sim.alias("similarity")).filter(
+        F.col("similarity") >= min_similarity)
+    equal = members.groupBy("same").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
+        F.col("same").alias("same_a"), F.col("same").alias("same_b"), F.lit(1.0).alias("similarity"))
+    ma = members.select(F.col("same").alias("same_a"), F.col("id").alias("one"))
+    mb = members.select(F.col("same").alias("same_b"), F.col("id").alias("other"))
+    pairs = near.union(equal).join(ma, "same_a").join(mb, "same_b").filter((F.col("same_a") != F.col("same_b")) | (F.col("one") < F.col("other")))
+    return pairs.select(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"), "similarity")

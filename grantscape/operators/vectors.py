@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantscape import storage
 from grantscape.operators.tokens import flag_stop_words
 
 DIM = 64
@@ -68,31 +69,37 @@ def vector_keyphrases(terms: DataFrame, vectors: DataFrame, doc_vectors: DataFra
 
     N-grams run over consecutive kept terms (stop words are removed first) and
     rank by cosine descending, then phrase ascending.  A candidate's vector is
-    the sum of its terms' vectors, so its cosine is assembled from per-token
-    scalars -- each term's dot product with the document vector, its squared
-    norm, and its dot products with the next terms -- instead of materialising
-    a vector per candidate.
+    the sum of its terms' vectors, so its cosine follows from plain numbers: each
+    term's dot product with the document vector, its squared norm, and the dot
+    products of neighbouring terms.  Each is computed once per distinct document
+    and term, or per distinct pair of terms, and only these numbers are joined to
+    the tokens.
     """
     if max_len not in (1, 2, 3):
         raise ValueError("max_len must be 1, 2 or 3")
     v = vectors.select(F.col("term").alias("lower"), F.col("vector").alias("v"))
     dv = doc_vectors.select("id", F.col("vector").alias("dv"), F.sqrt(dot("vector", "vector", dim)).alias("dnorm"))
-    t = terms.join(v, "lower", "left").join(dv, "id")
     w = Window.partitionBy("id").orderBy("pos")
-    t = t.select("id", "pos", "lower", "v", "dv", "dnorm",
-                 *[F.lead("v", j).over(w).alias(f"v{j}") for j in range(1, max_len)])
-    t = t.select("id", "pos", "lower", "dnorm",
-                 dot("v", "dv", dim).alias("p"), dot("v", "v", dim).alias("q"),
-                 *[dot("v", f"v{j}", dim).alias(f"r{j}") for j in range(1, max_len)])
 
     def lead(c: str, j: int) -> Column:
         return F.lead(c, j).over(w)
 
-    t = t.select("id", "lower", "dnorm", "p", "q", *[f"r{j}" for j in range(1, max_len)],
-                 *[lead("lower", j).alias(f"l{j}") for j in range(1, max_len)],
-                 *[lead("p", j).alias(f"p{j}") for j in range(1, max_len)],
-                 *[lead("q", j).alias(f"q{j}") for j in range(1, max_len)],
-                 *([lead("r1", 1).alias("r1n")] if max_len == 3 else []))
+    per_term = terms.select("id", "lower").distinct().join(v, "lower", "left").join(dv, "id").select(
+        "id", "lower", "dnorm", dot("v", "dv", dim).alias("p"), dot("v", "v", dim).alias("q"))
+    t = terms.join(per_term, ["id", "lower"])
+    t = t.select("id", "lower", "dnorm", "p", "q",
+                 *[lead(c, j).alias(f"{a}{j}") for j in range(1, max_len) for a, c in (("l", "lower"), ("p", "p"), ("q", "q"))])
+    if max_len > 1:
+        t = storage.checkpointed(t)  # read for its pairs and for the candidates
+        pairs = t.select("lower", F.explode(F.array(*[f"l{j}" for j in range(1, max_len)])).alias("next"))
+        if max_len == 3:
+            pairs = pairs.union(t.select("l1", "l2"))
+        pairs = pairs.dropna().distinct().join(v, "lower").join(v.select(F.col("lower").alias("next"), F.col("v").alias("nv")), "next")
+        pairs = storage.checkpointed(pairs.select("lower", "next", dot("v", "nv", dim).alias("r")))
+        both = [("r1", "lower", "l1")] + [("r2", "lower", "l2"), ("r1n", "l1", "l2")] * (max_len == 3)
+        for name, a, b in both:
+            r = pairs.select(F.col("lower").alias(a), F.col("next").alias(b), F.col("r").alias(name))
+            t = t.join(r, [a, b], "left").fillna(0.0, [name])
     grams = [F.struct(F.col("lower").alias("phrase"), F.col("p").alias("dp"), F.col("q").alias("nn"))]
     if max_len >= 2:
         grams.append(F.when(F.col("l1").isNotNull(), F.struct(

@@ -14,7 +14,7 @@ from grantscape import storage
 from grantscape.functions.dates import epoch_date, epoch_year
 from grantscape.functions.links import link_target, link_targets
 from grantscape.functions.nested import first_match
-from grantscape.functions.text import BLANK, trimmed_lower
+from grantscape.functions.text import BLANK, doi_form, trimmed_lower
 from grantscape.functions.unicode import nfc
 from grantscape.operators.quantiles import null_safe_join, lower_median
 from grantscape.plans import inputs
@@ -75,7 +75,7 @@ def project_publication_links(spark: SparkSession, base_dir: str) -> DataFrame:
 def doi_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """DOIs (case- and resolver-insensitive) carried by two or more current publications."""
     pubs = inputs.latest_records(spark, base_dir, "publication_records", ["doi"])
-    form = F.regexp_replace(trimmed_lower(F.col("doi")), r"^https?://[^/]*/", "")
+    form = doi_form(F.col("doi"))
     keyed = pubs.select(form.alias("doi"), "id").filter(F.col("doi").isNotNull()).distinct()
     g = keyed.groupBy("doi").agg(F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list("id")).alias("ids"))
     return g.filter(F.col("n_ids") >= 2)
@@ -180,15 +180,13 @@ def lead_org_projects(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("org_id", "name", "region", "n_projects", "n_active")
 
 
-def _pairs(items: Column) -> Column:
-    """Unordered pairs ``(a, b)``, ``a < b``, of a sorted array of distinct items."""
-    return F.flatten(F.transform(
-        items, lambda a, i: F.transform(F.slice(items, i + 2, F.greatest(F.size(items) - i - 1, F.lit(1))),
-                                        lambda b: F.struct(a.alias("a"), b.alias("b")))))
+def _pairs(rows: DataFrame, items: str) -> DataFrame:
+    """``(a, b)``, ``a < b``, for every two entries of each row's sorted array of distinct ``items``.
 
-
-def _safe_pairs(items: Column) -> Column:
-    return F.when(F.size(items) >= 2, _pairs(items)).otherwise(F.array().cast("array<struct<a:string,b:string>>"))
+    A row is made per first entry before the second is paired with it, so no row holds all pairs.
+    """
+    first = rows.select(F.posexplode(items).alias("i", "a"), F.col(items).alias("items"))
+    return first.select("a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("b"))
 
 
 def collaboration_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,8 +199,8 @@ def collaboration_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     orgs = F.array_sort(F.array_distinct(F.concat(
         F.coalesce(link_targets(F.col("links"), "LEAD_ORG"), F.array().cast("array<string>")),
         F.coalesce(link_targets(F.col("links"), "PARTICIPANT_ORG"), F.array().cast("array<string>")))))
-    pairs = projects.select(F.explode(_safe_pairs(orgs)).alias("p"))
-    return pairs.groupBy(F.col("p.a").alias("org_a"), F.col("p.b").alias("org_b")).agg(
+    pairs = _pairs(projects.select(orgs.alias("orgs")), "orgs")
+    return pairs.groupBy(F.col("a").alias("org_a"), F.col("b").alias("org_b")).agg(
         F.count(F.lit(1)).alias("n_projects"))
 
 
@@ -227,8 +225,8 @@ def topic_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     p = projects.select(F.col("id").alias("project_id"), topics.alias("topics")).filter(F.size("topics") >= 1)
     n_all = p.agg(F.count(F.lit(1))).first()[0]
     per_topic = p.select(F.explode("topics").alias("topic")).groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
-    pairs = p.select(F.explode(_safe_pairs(F.col("topics"))).alias("q")).groupBy(
-        F.col("q.a").alias("topic_a"), F.col("q.b").alias("topic_b")).agg(F.count(F.lit(1)).alias("n_projects"))
+    pairs = _pairs(p, "topics").groupBy(
+        F.col("a").alias("topic_a"), F.col("b").alias("topic_b")).agg(F.count(F.lit(1)).alias("n_projects"))
     a = per_topic.select(F.col("topic").alias("topic_a"), F.col("n").alias("n_a"))
     b = per_topic.select(F.col("topic").alias("topic_b"), F.col("n").alias("n_b"))
     j = pairs.join(a, "topic_a").join(b, "topic_b")
@@ -325,7 +323,7 @@ def organisation_partner_counts(spark: SparkSession, base_dir: str) -> DataFrame
     p = projects.select(F.col("id").alias("project_id"), orgs.alias("orgs"))
     per_org = p.select(F.explode("orgs").alias("org_id")).groupBy("org_id").agg(
         F.count(F.lit(1)).alias("n_projects"))
-    pairs = p.select(F.explode(_safe_pairs(F.col("orgs"))).alias("q")).select("q.a", "q.b").distinct()
+    pairs = _pairs(p, "orgs").distinct()
     ends = pairs.select(F.col("a").alias("org_id")).unionAll(pairs.select(F.col("b").alias("org_id")))
     partners = ends.groupBy("org_id").agg(F.count(F.lit(1)).alias("n_partners"))
     dim = _org_dim(spark, base_dir)

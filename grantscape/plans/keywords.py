@@ -18,7 +18,7 @@ from grantscape.plans.annotate import entity_table, rake_table, text_inputs, vec
 from grantscape.operators import rake
 from grantscape.operators.latest import latest_by_key
 from grantscape.operators.normalize import normalize_projects
-from grantscape.sources.tables import read_table
+from grantscape.sources.tables import read_if_there, read_table
 
 
 def _projects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,33 +126,36 @@ def consensus_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("votes") >= 2)
 
 
-def refresh_annotations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """After the latest crawl run, re-extract RAKE phrases only for new or edited projects.
+def refresh_annotations(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Re-extract RAKE phrases only for projects that are new or edited since the stored annotations.
 
-    The annotation table of the previous state is stored first; then only the
-    projects whose title or abstract changed are re-annotated and upserted as a
-    new version.  Readers take the latest version per project.
+    ``table`` is the folder of the stored annotations, which earlier calls have filled;
+    without it, a new one is filled from all runs but the latest.  Refreshed projects are
+    added as a new version, and readers take each project's latest.
     """
     rec = read_table(spark, base_dir, "project_records")
-    last_run = rec.agg(F.max("run_id")).first()[0]
-    old = normalize_projects(latest_by_key(rec.filter(F.col("run_id") < last_run), ["id"]))
-    new = normalize_projects(latest_by_key(rec, ["id"]))
-    store = storage.new_run_dir(spark, "refresh_annotations") + "/rake_keywords"
-    rake_table(text_inputs(spark, base_dir, old)).withColumn("version", F.lit(0)).write.partitionBy(
-        "version").parquet(store)
-
-    o = old.select("project_id", F.col("title").alias("ot"), F.col("abstract_text").alias("oa"),
-                   F.lit(True).alias("known"))
-    flags = new.join(o, "project_id", "left").select(
-        "project_id", "title", "abstract_text",
-        (F.col("known").isNull() | ~F.col("title").eqNullSafe(F.col("ot")) | ~F.col("abstract_text").eqNullSafe(
-            F.col("oa"))).alias("refreshed"))
-    flags = storage.checkpointed(flags)
-    changed = flags.filter("refreshed")
-    rake_table(text_inputs(spark, base_dir, changed)).withColumn("version", F.lit(1)).write.mode("append").partitionBy(
-        "version").parquet(store)
-
-    stored = spark.read.parquet(store)
-    current = stored.groupBy("project_id").agg(F.max_by("rake_keywords", "version").alias("rake_keywords"))
+    if table is None:
+        table = storage.new_run_dir(spark, "refresh_annotations") + "/rake_keywords"
+        last_run = rec.agg(F.max("run_id")).first()[0]
+        _refresh(spark, base_dir, table, rec.filter(F.col("run_id") < last_run))
+    return _refresh(spark, base_dir, table, rec)
+
+
+_ANNOTATIONS = "project_id string, rake_keywords array<string>, text_hash string, version int"
+
+
+def _refresh(spark: SparkSession, base_dir: str, table: str, records: DataFrame) -> DataFrame:
+    stored = read_if_there(spark, table, _ANNOTATIONS)
+    version = (stored.agg(F.max("version")).first()[0] or 0) + 1
+    known = stored.groupBy("project_id").agg(F.max_by("text_hash", "version").alias("known"))
+    projects = normalize_projects(latest_by_key(records, ["id"])).select("project_id", "title", "abstract_text")
+    text_hash = F.sha2(F.to_json(F.struct("title", "abstract_text")), 256)
+    flags = projects.withColumn("text_hash", text_hash).join(known, "project_id", "left")
+    flags = storage.checkpointed(flags.withColumn("refreshed", ~F.col("text_hash").eqNullSafe(F.col("known"))))
+    new = rake_table(text_inputs(spark, base_dir, flags.filter("refreshed").select("project_id", "title", "abstract_text")))
+    (new.join(flags.select("project_id", "text_hash"), "project_id").withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy("version").parquet(table))
+    current = read_if_there(spark, table, _ANNOTATIONS).groupBy("project_id").agg(
+        F.max_by("rake_keywords", "version").alias("rake_keywords"))
     return flags.select("project_id", "refreshed").join(current, "project_id", "left").select(
         "project_id", F.coalesce("rake_keywords", F.array().cast("array<string>")).alias("rake_keywords"), "refreshed")
