@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from grantscape.llm.texts import slices
-from grantscape.storage import checkpointed, materialize, new_run_dir
+from grantscape.operators.graphs import components
+from grantscape.storage import materialize, new_run_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -199,29 +200,6 @@ def _links_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b)), "ring": pa.nulls(n, pa.int32()), "left": pa.nulls(n, pa.binary()), "right": pa.nulls(n, pa.binary())})
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root`` (the least node it can reach) for every node of the links ``a`` - ``b``.
-
-    Large-star and small-star steps in turn: each node's neighbours are linked to the
-    least of them until every link points at its group's root.
-    """
-    spark = edges.sparkSession
-    both = lambda e: e.select(F.col("a").alias("u"), F.col("b").alias("v")).union(e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    edges = checkpointed(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b"))
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        for large in (True, False):
-            pairs = both(edges) if large else edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-            least = materialize(pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), new_run_dir(spark, "components"))
-            linked = pairs.where("v > u") if large else pairs
-            moved = linked.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-            if not large:
-                moved = moved.union(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
-            edges = checkpointed(moved.where("a != b").distinct())
-        if edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-
-
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``bits`` and ``component_id`` for every row of ``docs``.
 

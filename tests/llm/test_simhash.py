@@ -7,7 +7,9 @@ import pytest
 import xxhash
 
 from grantscape.llm import simhash
-from grantscape.llm.simhash import components, fingerprint, keep_one_per_group, near_duplicates, near_links
+from grantscape.llm.simhash import fingerprint, keep_one_per_group, near_duplicates, near_links
+
+from grantscape.operators.graphs import components
 
 
 def plain_fingerprint(text):
