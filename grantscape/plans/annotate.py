@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grantscape import storage
 from grantscape.operators import entities, lexicon as lex, rake, vectors, yake
-from grantscape.operators.batches import assign_batches, write_batches
+from grantscape.operators.batches import assign_batches, replace_batches, write_batches
 from grantscape.operators.tokens import empty_for_missing, project_documents, stop_terms, tokenize
 from grantscape.plans import inputs
 from grantscape.sources.tables import broadcast_if_small, read_table
@@ -179,12 +179,14 @@ def prune_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return _content(ti, lex.prune_entity_words(lemmas, words))
 
 
-def export_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current projects cut into batches of 100 in project id order, one Parquet partition each."""
-    table = assign_batches(inputs.projects(spark, base_dir), "project_id")
-    path = storage.new_run_dir(spark, "export_batches") + "/projects"
-    write_batches(table, path)
-    return spark.read.parquet(path).select("project_id", "batch")
+def export_batches(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Current projects cut into batches of 100 in project id order, one Parquet partition each.
+
+    ``table`` is the folder of the exported table, whose earlier batches are all replaced;
+    without it, the export goes to a new folder.
+    """
+    projects = assign_batches(inputs.projects(spark, base_dir), "project_id")
+    return replace_batches(projects, table or storage.new_run_dir(spark, "export_batches") + "/projects").select("project_id", "batch")
 
 
 def annotate_all(ti: TextInputs, out_dir: str) -> DataFrame:
