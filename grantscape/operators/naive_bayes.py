@@ -8,7 +8,7 @@ Two kinds of evidence score a document ``d`` for a label ``L``:
 * learned words -- for every term, the log-likelihood ratio of seeing it in a
   training document with ``L`` against one without it (Bernoulli naive Bayes
   with add-one smoothing, documents counted by label weight, kept where
-  positive and seen with ``L`` at least ``min_support`` times); the strongest one present in ``d`` counts, times
+  positive, and smaller the fewer documents of ``L`` hold it); the strongest one present in ``d`` counts, times
   ``learned_weight``.
 
 A document takes every label scoring at least ``ratio`` times its best
@@ -62,7 +62,7 @@ def name_weights(label_names: DataFrame) -> DataFrame:
         F.col("w") > 0)
 
 
-def train(terms: DataFrame, labels: DataFrame, label_names: DataFrame | None = None, min_support: int = 2,
+def train(terms: DataFrame, labels: DataFrame, label_names: DataFrame | None = None,
           learned_weight: float = 0.5) -> LabelModel:
     """Fit on ``terms`` ``(doc, term, ...)``, ``labels`` ``(doc, label, weight)`` and optional ``(label, name)``."""
     docs = labels.select("doc").distinct()
@@ -74,10 +74,11 @@ def train(terms: DataFrame, labels: DataFrame, label_names: DataFrame | None = N
     lab = labels.groupBy("doc", "label").agg(F.least(F.sum("weight"), F.lit(1.0)).alias("weight"))
     n_l = lab.groupBy("label").agg(F.sum("weight").alias("n_l"))
     df_lt = d.join(lab, "doc").groupBy("label", "term").agg(F.sum("weight").alias("df_l"))
-    j = df_lt.filter(F.col("df_l") >= min_support).join(df_t, "term").join(n_l, "label")
+    j = df_lt.join(df_t, "term").join(n_l, "label")
     p_with = (F.col("df_l") + 1) / (F.col("n_l") + 2)
     p_without = (F.col("df") - F.col("df_l") + 1) / (F.lit(n) - F.col("n_l") + 2)
-    weights = j.select("label", "term", F.lit("learned").alias("kind"), F.log(p_with / p_without).alias("w")).filter(
+    sure = F.pow(F.col("df_l") / (F.col("df_l") + 1), 2)  # words seen with a label once or twice say little
+    weights = j.select("label", "term", F.lit("learned").alias("kind"), (F.log(p_with / p_without) * sure).alias("w")).filter(
         F.col("w") > 0)
     if label_names is not None:
         weights = weights.unionByName(name_weights(label_names))

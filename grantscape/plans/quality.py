@@ -9,15 +9,15 @@ from grantscape import storage
 from grantscape.functions.links import link_target
 from grantscape.functions.text import BLANK, trimmed_lower
 from grantscape.plans import inputs
-from grantscape.sources.tables import read_table
+from grantscape.sources.tables import read_if_there, read_table
 
 
 def _blank(c: str) -> Column:
     return F.col(c).isNull() | F.col(c).rlike(BLANK)
 
 
-def project_violations(projects: DataFrame) -> DataFrame:
-    """``(project_id, rule)`` for every rule a raw current project record breaks."""
+def broken_project_rules() -> Column:
+    """Names of the rules that a raw current project record breaks."""
     topics = F.col("researchTopics").getField("researchTopic")
     subjects = F.col("researchSubjects").getField("researchSubject")
     pct_sum = F.aggregate(topics, F.lit(0.0).cast("double"),
@@ -32,26 +32,29 @@ def project_violations(projects: DataFrame) -> DataFrame:
         ("null_percentage", has_null_pct),
         ("unknown_status", status.isNull() | ~status.isin("active", "closed")),
     ]
-    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
-    return projects.select(F.col("id").alias("project_id"), F.explode(broken).alias("rule"))
+    return _names(rules)
+
+
+def _names(rules: list[tuple[str, Column]]) -> Column:
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+
+
+def _quarantine(records: DataFrame, broken: Column, path: str) -> DataFrame:
+    """Write all records once, parted into clean and quarantined ones, and return the latter with their ``broken_rules``."""
+    checked = records.withColumn("broken_rules", broken).withColumn("quarantined", F.size("broken_rules") > 0)
+    checked.write.partitionBy("quarantined").parquet(path)
+    return read_if_there(records.sparkSession, path, checked.schema).filter("quarantined")
 
 
 def validate_projects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule violations of current projects; violators quarantined, the rest written as clean."""
+    """Rule violations of current projects; violators are quarantined, the rest written as clean."""
     cur = inputs.latest_records(spark, base_dir, "project_records")
-    cur = storage.checkpointed(cur)
-    bad = project_violations(cur)
-    out = storage.new_run_dir(spark, "validate_projects")
-    bad.write.parquet(f"{out}/violations")
-    violations = spark.read.parquet(f"{out}/violations")
-    flagged = violations.select("project_id").distinct()
-    cur.join(flagged.withColumnRenamed("project_id", "id"), "id", "left_semi").write.parquet(f"{out}/quarantine")
-    cur.join(flagged.withColumnRenamed("project_id", "id"), "id", "left_anti").write.parquet(f"{out}/clean")
-    return violations
-
-
-def publication_violations(records: DataFrame) -> DataFrame:
-    """``(outcome_id, project_id, rule)`` for current publications (keyed by project link and id)."""
+    bad = _quarantine(cur, broken_project_rules(), storage.new_run_dir(spark, "validate_projects") + "/projects")
+    return bad.select(F.col("id").alias("project_id"), F.explode("broken_rules").alias("rule"))
+
+
+def broken_publication_rules() -> Column:
+    """Names of the rules that a current publication (keyed by project link and id) breaks."""
     project_links = F.filter(F.col("links").getField("link"), lambda x: x["rel"] == F.lit("PROJECT"))
     doi = trimmed_lower(F.col("doi"))
     rules = [
@@ -61,19 +64,18 @@ def publication_violations(records: DataFrame) -> DataFrame:
         ("doi_form", F.col("doi").isNotNull() & ~doi.startswith("10.")),
         ("many_projects", F.coalesce(F.size(project_links), F.lit(0)) > 1),
     ]
-    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
-    return records.select(F.col("id").alias("outcome_id"), "project_id", F.explode(broken).alias("rule"))
+    return _names(rules)
 
 
 def validate_publications(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule violations of current publications, written to a quarantine table."""
+    """Rule violations of current publications; violators are quarantined, the rest written as clean."""
     from grantscape.operators.latest import latest_by_key
 
     rec = read_table(spark, base_dir, "publication_records")
     keyed = rec.withColumn("project_id", link_target(F.col("links"), "PROJECT"))
     cur = latest_by_key(keyed, ["project_id", "id"])
-    path = storage.new_run_dir(spark, "validate_publications") + "/quarantine"
-    return storage.materialize(publication_violations(cur), path)
+    bad = _quarantine(cur, broken_publication_rules(), storage.new_run_dir(spark, "validate_publications") + "/publications")
+    return bad.select(F.col("id").alias("outcome_id"), "project_id", F.explode("broken_rules").alias("rule"))
 
 
 def approx_abstract_length_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
