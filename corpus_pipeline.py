@@ -6,7 +6,7 @@ but the last keep the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from grantscape.llm import contamination, jobs, mixing, simhash, token_files, toxicity
 from grantscape.storage import materialize, new_run_dir
@@ -34,9 +34,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids in seekable files; returns where each document stands in them."""
+    """Token ids in seekable files, in the order of the mix; returns where each document stands in them.
+
+    ``docs`` is a table read from Parquet: its order is that of its files and their rows.
+    """
     path = new_run_dir(spark, "corpus_tokens")
-    token_files.write_token_files(docs, path, jobs.default_tokenizer())
+    file = F.col("_metadata.file_name")
+    order = [F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long"), file, F.col("_metadata.row_index")]
+    token_files.write_token_files(docs, path, jobs.default_tokenizer(), order=order)
     return token_files.token_index(spark, path)
 
 

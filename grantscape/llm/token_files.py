@@ -25,7 +25,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from grantscape.llm.texts import ALPHANUMERIC, NOT_SPACE, slices, span_hashes, text_bytes
 
@@ -184,15 +184,16 @@ class Frames:
         return data
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end: int = 0) -> None:
-    """Write every document's token ids and an ``end`` id, in ascending order of ``doc_id``, to files under ``path``.
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end: int = 0, order: list[Column] | None = None) -> None:
+    """Write every document's token ids and an ``end`` id, in ascending order of ``order`` or else of ``doc_id``, to files under ``path``.
 
     ``tokenizer`` is the JSON definition of a byte-level BPE.  A null text is empty, so
-    only the end id stands for it; null ids come first; rows with equal ids are ordered
-    by their texts' hashes; an empty table gives a folder without files of documents.
+    only the end id stands for it; nulls come first; rows with equal ids, or equal in
+    ``order``, are ordered by their texts' hashes; an empty table gives a folder without files of documents.
     """
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(doc_id).cast("string").alias("name"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    order = [F.asc_nulls_first("id"), F.xxhash64("text").asc()]
+    places = {f"place_{i}": x for i, x in enumerate(order or [F.col(doc_id)])}
+    rows = docs.select(*(x.alias(name) for name, x in places.items()), F.col(doc_id).cast("string").alias("name"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    ascending = [*map(F.asc_nulls_first, places), F.xxhash64("text").asc()]
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, closing = _worker_encoder(tokenizer), struct.pack("<I", end)
@@ -210,7 +211,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
         if ids:
             yield out()
 
-    binary = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(files, "file binary")
+    binary = rows.repartitionByRange(*ascending).sortWithinPartitions(*ascending).select("name", "text").mapInArrow(files, "file binary")
     # The text writer puts out a row's bytes and then the separator: with one row a file
     # and the table's last four bytes as separator, each file is exact to the byte.
     (binary.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1")

@@ -10,6 +10,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from grantscape.llm import token_files
 from grantscape.llm.token_files import Frames, read_tokens, token_index, write_token_files
 
@@ -69,3 +70,11 @@ def test_empty_table(spark, tokenizer, tmp_path):
     out = str(tmp_path / "tokens")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), out, tokenizer)
     assert read_tokens(spark, out).collect() == [] == token_index(spark, out).collect()
+
+
+def test_the_mixed_order_reaches_the_files(spark, tmp_path):
+    path = str(tmp_path / "mixed")
+    ids = [(i * 37 % 101, f"text {i * 37 % 101}") for i in range(300)]
+    spark.createDataFrame(ids, "doc_id long, text string").coalesce(1).write.option("maxRecordsPerFile", 40).parquet(path)
+    found = corpus_pipeline.write_tokens(spark, spark.read.parquet(path), "").orderBy("start").collect()
+    assert [r.doc_id for r in found] == [i for i, _ in ids]
