@@ -1,6 +1,6 @@
 """Licence notices in texts, in Spark SQL functions alone.
 
-Every paragraph that speaks of licences, copyright, permission or redistribution is
+Every paragraph that could hold most phrases of a notice is
 classified by logistic regression on its one- to three-word phrases.  The classes are
 licence families and "unknown"; their chances are calibrated on notices that the
 regression had not seen.  A family counts only if the paragraph also holds most phrases
@@ -37,8 +37,9 @@ OTHER_MENTIONS = [
     "Please read the license before you use this work", "The city council may redistribute the funds", "This product is distributed under an exclusive license", "A fishing license is required here",
     "The public library extended its opening hours with permission of the council", "The general terms of the license agreement apply", "See the license file for details", "Copyright notice",
 ]
-#: A paragraph without any of these is not looked at: it holds no notice.
-MENTIONS = ["licen", "copyright", "redistribut", "permission"]
+#: Words of notices that are too common in other texts to look for.
+COMMON = {"a", "and", "any", "at", "be", "by", "file", "free", "in", "is", "it", "may", "not", "obtain", "of", "or", "person", "public", "released", "shared", "terms", "text", "the", "this", "to", "under", "use", "version",
+          "with", "without", "work", "you"}
 
 LEAST_CHANCE, LEAST_TEMPLATE = 0.5, 0.6
 UNKNOWN = "unknown"
@@ -49,6 +50,18 @@ def _phrases(text: str) -> set[str]:
     return {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
+def telling_words(notice: str, least: float = LEAST_TEMPLATE) -> set[str]:
+    """Words of which a text must hold one to have a share of ``least`` of the notice's phrases."""
+    phrases, chosen = [set(p.split()) for p in _phrases(notice)], set()
+    left = phrases
+    while len(left) >= least * len(phrases):  # what is left without the chosen words could still be enough
+        words = sorted(set().union(*left))
+        word = max(words, key=lambda w: (w not in COMMON, sum(w in p for p in left)))
+        chosen.add(word)
+        left = [p for p in left if word not in p]
+    return chosen
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(1, keepdims=True))
     return e / e.sum(1, keepdims=True)
@@ -111,7 +124,8 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None, doc_id: st
     empty for null or empty texts and for texts without a known notice.
     """
     model = model or LicenceModel()
-    mention = lambda x: F.greatest(*(F.contains(x, F.lit(m)) for m in MENTIONS))
+    words = set().union(*(telling_words(notice) for notices in model.notices.values() for notice in notices))
+    mention = lambda x: F.rlike(x, F.lit(f"(?<![a-z])(?:{'|'.join(sorted(words))})(?![a-z])"))
     lines = F.transform(F.split(F.col(text), "\n", -1), lambda x, i: F.struct(i.alias("paragraph"), x.alias("line")))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.when(mention(F.lower(F.col(text))), F.filter(lines, lambda x: mention(F.lower(x["line"])))).alias("lines"))
     rows = rows.select("doc_id", F.transform("lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), F.array_intersect(_paragraph_phrases(x["line"]), _strings(model.phrases)).alias("found"))).alias("lines"))

@@ -1,6 +1,6 @@
 """Licence notices in texts made up for the tests."""
 
-from grantscape.llm.licences import find_licences
+from grantscape.llm.licences import LEAST_TEMPLATE, NOTICES, _phrases, find_licences, telling_words
 
 TEXTS = [
     (1, "Some prose.\nReleased under the MIT License.\nMore prose.", [(1, "mit")]),
@@ -15,6 +15,8 @@ TEXTS = [
     (10, "", []),
     (11, "The mit of the general public is under the apache.", []),
     (11, "The mit of the general public is under the apache.", []),
+    (12, "Text is available under CC BY-SA 4.0.", [(0, "cc-by-sa")]),
+    (13, "Some prose.\nDistributed under the GNU GPL v3.", [(1, "gpl")]),
     (None, "DISTRIBUTED UNDER THE TERMS OF THE MIT LICENSE", [(0, "mit")]),
 ]
 
@@ -29,3 +31,9 @@ def test_long_text_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "word " * 200_000 + "\nReleased under the MIT License.")], "doc_id long, text string")
     assert find_licences(docs).first().families == ["mit"]
     assert find_licences(docs.limit(0)).collect() == []
+
+
+def test_no_text_without_telling_words_holds_enough_of_a_notice():
+    for notice in (x for notices in NOTICES.values() for x in notices):
+        phrases = _phrases(notice)
+        assert sum(telling_words(notice).isdisjoint(p.split()) for p in phrases) / len(phrases) < LEAST_TEMPLATE
