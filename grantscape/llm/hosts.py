@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from grantscape.storage import materialize, new_run_dir
 
 FOLLOW = 0.85
-#: Rounds stop once all ranks together move by less than this share.
+#: Rounds stop once no host's rank moves by more than this share of itself.
 SETTLED = 1e-3
 
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -40,25 +40,26 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return out
 
 
-def host_ranks(edges: DataFrame, seeds: DataFrame, follow: float = FOLLOW, most_rounds: int = 100) -> DataFrame:
+def host_ranks(edges: DataFrame, seeds: DataFrame, follow: float = FOLLOW) -> DataFrame:
     """PageRank of ``host`` by ``kind``, from ``seeds`` (kind, host, weight) over ``edges`` (kind, a, b).
 
-    ``most_rounds`` only guards against endless loops: ranks shrink by ``follow`` a round,
-    so they have settled long before.
+    A host reached for the first time moves by its whole rank, so links are followed to
+    their end, whatever else is in the table.  What moves shrinks by ``follow`` a round, so
+    the rounds end.
     """
     spark = edges.sparkSession
     degree = edges.groupBy("kind", "a").agg(F.count("*").alias("degree"))
     steps = materialize(edges.join(degree, ["kind", "a"]).select("kind", "a", "b", (F.lit(follow) / F.col("degree")).alias("share")), new_run_dir(spark, "hosts"))
     ranks = moving = materialize(seeds.select("kind", "host", F.col("weight").alias("rank")), new_run_dir(spark, "hosts"))
-    start = ranks.agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(most_rounds if start and steps.limit(1).count() else 0):
+    unsettled = not steps.isEmpty()
+    while unsettled:
         at = moving.select(F.col("kind").alias("k"), "host", "rank")
         moved = steps.join(at, (F.col("kind") == F.col("k")) & (F.col("a") == F.col("host"))).groupBy("kind", F.col("b").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("rank"))
         moving = materialize(moved, new_run_dir(spark, "hosts"))
-        ranks = materialize(ranks.union(moving).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), new_run_dir(spark, "hosts"))
-        if (moving.agg(F.sum("rank")).first()[0] or 0.0) < SETTLED * start:
-            break
-    return ranks
+        both = ranks.select("kind", "host", "rank", F.lit(0.0).alias("moved")).union(moving.select("kind", "host", "rank", "rank"))
+        ranks = materialize(both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("moved").alias("moved")), new_run_dir(spark, "hosts"))
+        unsettled = not ranks.where(F.col("moved") > SETTLED * F.col("rank")).isEmpty()
+    return ranks.select("kind", "host", "rank")
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str], page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

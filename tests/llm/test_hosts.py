@@ -30,6 +30,13 @@ def test_links_carry_trust_forwards_and_distrust_backwards(spark):
     assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "allow"}
 
 
+def test_unrelated_hosts_do_not_change_a_verdict(spark):
+    link = lambda host: f'<a href="http://{host}/">y</a>'
+    rows = [(1, "http://x.com/", link("y.com")), (2, "http://y.com/", link("bad.net")), (3, "http://bad.net/", None)]
+    found = verdicts(spark, rows + [(i, f"http://s{i}.org/fr/", None) for i in range(10, 1500)])
+    assert [found[i][3] for i in (1, 2, 3)] == ["block"] * 3
+
+
 def test_ranks_equal_the_series(spark):
     edges = [("t", "a", "b"), ("t", "a", "c"), ("t", "b", "a"), ("u", "c", "a")]
     ranks = {(r.kind, r.host): r.rank for r in host_ranks(spark.createDataFrame(edges, "kind string, a string, b string"), spark.createDataFrame([("t", "a", 1.0), ("u", "c", 2.0)], "kind string, host string, weight double")).collect()}
