@@ -6,11 +6,13 @@ returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from grantscape.llm import contamination, context_tree, decision_list, hosts, licences, mixing, simhash, style_tree, token_files, toxicity, word_frequency
+from grantscape.llm import (contamination, context_tree, decision_list, hosts, licences, mixing, periodic_runs, simhash, simplex_clusters, style_tree,
+                            token_files, toxicity, warc, word_frequency)
 from grantscape.storage import materialize, new_run_dir
 
 
@@ -86,3 +88,37 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return style_tree.main_text(_table(spark, base_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """How many stretches of every document repeat themselves, the one with the most repeats, and digests of all and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    found = found.withColumn("best", F.aggregate("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best)))
+    line = lambda run: F.concat_ws(",", *(run[x].cast("string") for x in ("start", "length", "period")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                        F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and tell how each one is kept."""
+    path = new_run_dir(spark, "page_archives")
+    warc.write_warc(_table(spark, base_dir, "pages"), path)
+    records = warc.scan_archives(spark, path, payloads=False).where("problem is null")
+    page = lambda name: F.regexp_extract(name, "^urn:page:(.*)$", 1).try_cast("long")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every vector, its squared distance to the centroid, and the sums of these per cluster and over all."""
+    first = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = simplex_clusters.cluster_vectors(_table(spark, base_dir, "embeddings"), k=16, rounds=3, order=first)
+    members = materialize(found.members, new_run_dir(spark, "vector_clusters"))
+    totals = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()  # a row per centroid
+    digests = [hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in found.centroids]
+    clusters = spark.createDataFrame([(r.cluster, r.cluster_inertia, sum(x.cluster_inertia for x in totals), digests[r.cluster]) for r in totals],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
