@@ -1,17 +1,15 @@
 """Texts as token ids in binary files that give out single documents.
 
-A file is a row of independent Zstandard frames in the public seekable format: the
-first frame is a directory (the file's place in the whole and its document ids, as
-JSON), each further frame holds one document's ids as little-endian 32-bit numbers, and
+A file is a row of independent Zstandard frames in the public seekable format: each
+frame holds one document's ids as little-endian 32-bit numbers, the last one is a
+directory (the file's place in the whole and its document ids, as JSON), and
 a trailing seek table lists every frame's sizes and checksum.  A reader needs the table
 and the directory, and decompresses only the documents asked for.
-
-Spark's own writers commit the files, so a lost executor or a repeated task leaves no
-trace, and any file system that Spark knows can hold them.
 """
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import re
@@ -27,12 +25,13 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from grantscape.llm.binary_files import read_binary_files, write_binary_files
 from grantscape.llm.texts import ALPHANUMERIC, NOT_SPACE, slices, span_hashes, text_bytes
 
 #: A new file starts when the frames of the last have this many bytes.
-FILE_BYTES = 64 << 20
-#: Distinct pieces whose ids a worker remembers.
-REMEMBERED = 1 << 19
+FILE_BYTES = 8 << 20
+#: Distinct pieces, and ids of theirs, that a worker remembers.
+REMEMBERED, REMEMBERED_IDS = 1 << 19, 1 << 21
 
 _TABLE_FRAME, _HAS_CHECKSUMS, _TABLE_END = 0x184D2A5E, 0x80, bytes.fromhex("b1ea928f")
 
@@ -104,7 +103,7 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column, one after another, and the offsets of its rows."""
-        if len(self.keys) > REMEMBERED:
+        if len(self.keys) > REMEMBERED or len(self.ids) > REMEMBERED_IDS:
             self._forget()
         data, offsets = text_bytes(column, lower=False)
         starts, ends, row = pieces(data, offsets)
@@ -138,26 +137,26 @@ def _worker_encoder(tokenizer: str) -> Encoder:
 
 
 class SeekableFile:
-    """Collects frames and closes them with the seek table."""
+    """Collects frames and closes them with the seek table; the bytes are held once."""
 
     def __init__(self) -> None:
-        self.frames, self.table, self.size = [b""], [b""], 0
+        self.data, self.table = io.BytesIO(), []
         self.compressor = zstandard.ZstdCompressor(level=1)
 
-    def _frame(self, data: bytes) -> tuple[bytes, bytes]:
-        frame = self.compressor.compress(data)
-        return frame, struct.pack("<III", len(frame), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF)
+    @property
+    def size(self) -> int:
+        return self.data.tell()
 
     def add(self, data: bytes) -> None:
-        frame, entry = self._frame(data)
-        self.frames.append(frame)
-        self.table.append(entry)
-        self.size += len(frame)
+        size = self.data.write(self.compressor.compress(data))
+        self.table.append(struct.pack("<III", size, len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF))
 
-    def close(self, directory: dict) -> bytes:
-        self.frames[0], self.table[0] = self._frame(json.dumps(directory).encode())
-        table = b"".join(self.table) + struct.pack("<IB", len(self.table), _HAS_CHECKSUMS) + _TABLE_END
-        return b"".join([*self.frames, struct.pack("<II", _TABLE_FRAME, len(table)), table])
+    def close(self, directory: dict) -> memoryview:
+        """The file's bytes, but for ``_TABLE_END`` at its end."""
+        self.add(json.dumps(directory).encode())
+        table = b"".join(self.table) + struct.pack("<IB", len(self.table), _HAS_CHECKSUMS)
+        self.data.write(struct.pack("<II", _TABLE_FRAME, len(table) + len(_TABLE_END)) + table)
+        return self.data.getbuffer()
 
 
 class Frames:
@@ -198,7 +197,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, closing = _worker_encoder(tokenizer), struct.pack("<I", end)
         file, ids, number, part = SeekableFile(), [], 0, TaskContext.get().partitionId()
-        out = lambda: pa.RecordBatch.from_pydict({"file": pa.array([file.close({"part": part, "number": number, "ids": ids})[:-4]], pa.binary())})
+
+        def out() -> pa.RecordBatch:
+            data = pa.py_buffer(file.close({"part": part, "number": number, "ids": ids}))
+            return pa.RecordBatch.from_arrays([pa.BinaryArray.from_buffers(pa.binary(), 1, [None, pa.py_buffer(array("i", [0, data.size])), data])], ["file"])
+
         for batch in batches:
             for rows in slices(batch, "text"):
                 encoded, cuts = encoder.encode(rows.column("text"))
@@ -212,14 +215,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
             yield out()
 
     binary = rows.repartitionByRange(*ascending).sortWithinPartitions(*ascending).select("name", "text").mapInArrow(files, "file binary")
-    # The text writer puts out a row's bytes and then the separator: with one row a file
-    # and the table's last four bytes as separator, each file is exact to the byte.
-    (binary.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1")
-     .option("lineSep", _TABLE_END.decode("latin-1")).text(path))
+    write_binary_files(binary, path, _TABLE_END)
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    return read_binary_files(spark, path, "part-*").select("content")
 
 
 _PLACE = [("doc_id", pa.string()), ("part", pa.int32()), ("number", pa.int32()), ("at", pa.int64()), ("n_tokens", pa.int64())]
@@ -233,13 +233,13 @@ def _documents(spark: SparkSession, path: str, value: Callable[[bytes], object],
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in (x for batch in batches for x in batch.column("content")):
             frames, at, rows = Frames(content.as_buffer()), 0, []
-            directory = json.loads(frames.read(0))
-            for number, name in enumerate(directory["ids"], 1):
+            directory = json.loads(frames.read(len(frames) - 1))
+            for number, name in enumerate(directory["ids"]):
                 n = frames.table[number][2] // 4
                 if chosen is None or name in chosen:
                     rows.append((name, directory["part"], directory["number"], at, n, value(frames.read(number))))
                 at += n
-                if len(rows) == 1024 or rows and number == len(directory["ids"]):
+                if len(rows) == 1024 or rows and number == len(directory["ids"]) - 1:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema=schema)
                     rows = []
 
@@ -260,8 +260,8 @@ def token_index(spark: SparkSession, path: str, id_type: str = "bigint") -> Data
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in (x for batch in batches for x in batch.column("content")):
             frames = Frames(content.as_buffer())
-            directory = json.loads(frames.read(0))
-            yield pa.RecordBatch.from_pydict({"part": [directory["part"]], "number": [directory["number"]], "n": [sum(x[2] for x in frames.table[1:]) // 4]})
+            directory = json.loads(frames.read(len(frames) - 1))
+            yield pa.RecordBatch.from_pydict({"part": [directory["part"]], "number": [directory["number"]], "n": [sum(x[2] for x in frames.table[:-1]) // 4]})
 
     place = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     before = _files(spark, path).mapInArrow(totals, "part long, number long, n long").select(
