@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from grantscape import storage
-from grantscape.sources.tables import read_if_there
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -44,16 +42,3 @@ def write_batches(df: DataFrame, path: str) -> None:
     """Write each batch as its own Parquet partition, replacing those batches if present."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(path))
-
-
-def replace_batches(df: DataFrame, path: str) -> DataFrame:
-    """Write the batches as the next version of the table at ``path`` and return that version.
-
-    Readers take the latest version, so batches that an earlier, longer table had are
-    gone for them; the files of earlier versions stay until their owner removes them.
-    """
-    spark = df.sparkSession
-    schema = T.StructType([*(f for f in df.schema if f.name != "version"), T.StructField("version", T.IntegerType())])
-    version = (read_if_there(spark, path, schema).agg(F.max("version")).first()[0] or 0) + 1
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "batch").parquet(path)
-    return read_if_there(spark, path, schema).filter(F.col("version") == version).drop("version")

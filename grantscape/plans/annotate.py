@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscape import storage
+from grantscape import datasets, storage
 from grantscape.operators import entities, lexicon as lex, rake, vectors, yake
-from grantscape.operators.batches import assign_batches, replace_batches, write_batches
+from grantscape.operators.batches import assign_batches, write_batches
 from grantscape.operators.tokens import empty_for_missing, project_documents, stop_terms, tokenize
 from grantscape.plans import inputs
 from grantscape.sources.tables import broadcast_if_small, read_table
@@ -81,20 +81,22 @@ def yake_table(ti: TextInputs) -> DataFrame:
 
 def embedding_table(ti: TextInputs) -> DataFrame:
     terms = vectors.kept_terms(ti.tokens, ti.stops)
-    pooled = vectors.pooled_vectors(terms, _vectors(ti))
+    size = vectors.vector_size(ti.table("term_vectors"))
+    pooled = vectors.pooled_vectors(terms, _vectors(ti), dim=size)
     out = ti.ids.join(pooled, "id", "left").select(
         F.col("id").alias("project_id"),
         F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
         F.coalesce("n_known", F.lit(0)).cast("bigint").alias("n_known"),
-        F.coalesce("vector", vectors.zero_vector()).alias("vector"))
+        F.coalesce("vector", vectors.zero_vector(size)).alias("vector"))
     return out
 
 
 def vector_keyphrase_table(ti: TextInputs, k: int = 5) -> DataFrame:
     terms = vectors.kept_terms(ti.tokens, ti.stops)
     vt = _vectors(ti)
-    pooled = vectors.pooled_vectors(terms, vt)
-    kw = vectors.vector_keyphrases(terms, vt, pooled, k)
+    size = vectors.vector_size(ti.table("term_vectors"))
+    pooled = vectors.pooled_vectors(terms, vt, dim=size)
+    kw = vectors.vector_keyphrases(terms, vt, pooled, k, dim=size)
     return empty_for_missing(ti.ids, kw, "keybert_keywords").withColumnRenamed("id", "project_id")
 
 
@@ -179,14 +181,14 @@ def prune_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return _content(ti, lex.prune_entity_words(lemmas, words))
 
 
-def export_batches(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+def export_batches(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Current projects cut into batches of 100 in project id order, one Parquet partition each.
 
-    ``table`` is the folder of the exported table, whose earlier batches are all replaced;
-    without it, the export goes to a new folder.
+    They replace the dataset ``project_batches`` under ``store`` (by default the shared one)
+    whole, so no batch of an earlier, longer export is left in it.
     """
     projects = assign_batches(inputs.projects(spark, base_dir), "project_id")
-    return replace_batches(projects, table or storage.new_run_dir(spark, "export_batches") + "/projects").select("project_id", "batch")
+    return datasets.save(projects, "project_batches", store, partition_by=("batch",)).select("project_id", "batch")
 
 
 def annotate_all(ti: TextInputs, out_dir: str) -> DataFrame:

@@ -8,11 +8,14 @@ latest version of every key into a Parquet table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantscape import storage
+from grantscape import datasets, storage
+from grantscape.functions.links import PUBLICATION_PREFIX
 from grantscape.operators.normalize import (
     normalize_funds,
     normalize_organisations,
@@ -20,6 +23,7 @@ from grantscape.operators.normalize import (
     normalize_publications,
 )
 from grantscape.operators.schemas import PROJECT_TABLE
+from grantscape.operators.tokens import project_documents
 from grantscape.sources.pages import fetch_facts, page_candidates, page_rejects
 from grantscape.sources.record_store import load_keyed, save_keyed
 from grantscape.sources.tables import read_table
@@ -41,20 +45,20 @@ FUND_TABLE = T.StructType([
 
 # endpoint path -> (normaliser, key columns, output schema)
 ENDPOINTS = {
-    "projects": (lambda c, tz: normalize_projects(c, keep=LANDING), ("project_id",), PROJECT_TABLE),
-    "outcomes/publications": (lambda c, tz: normalize_publications(c, tz, keep=LANDING),
+    "projects": (lambda c, tz, prefix: normalize_projects(c, prefix, keep=LANDING), ("project_id",), PROJECT_TABLE),
+    "outcomes/publications": (lambda c, tz, prefix: normalize_publications(c, tz, keep=LANDING),
                               ("project_id", "outcome_id"), PUBLICATION_TABLE),
-    "organisations": (lambda c, tz: normalize_organisations(c, keep=LANDING), ("id",), ORGANISATION_TABLE),
-    "funds": (lambda c, tz: normalize_funds(c, keep=LANDING), ("id",), FUND_TABLE),
+    "organisations": (lambda c, tz, prefix: normalize_organisations(c, keep=LANDING), ("id",), ORGANISATION_TABLE),
+    "funds": (lambda c, tz, prefix: normalize_funds(c, keep=LANDING), ("id",), FUND_TABLE),
 }
 
 
-def collect_endpoint(pages: DataFrame, endpoint: str, out_dir: str, fixed_bound: int | None = None,
-                     tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
-    """Run the collection of one endpoint into ``out_dir``.
+def collected_records(pages: DataFrame, endpoint: str, out_dir: str, fixed_bound: int | None = None, tz: str = "UTC",
+                      publication_prefix: str = PUBLICATION_PREFIX) -> tuple[DataFrame, DataFrame]:
+    """The consolidated table of one endpoint and its rejected fetches.
 
-    Writes ``rejects`` (Parquet), ``records`` (keyed JSON store, by run) and the
-    consolidated ``table`` (Parquet).  Returns ``(table, rejects)`` read back.
+    Writes the ``rejects`` (Parquet) and ``records`` (keyed JSON store, by run) that they are
+    read from to ``out_dir``.  ``publication_prefix`` is cut off a project's publication links.
     """
     spark = pages.sparkSession
     normalize, keys, schema = ENDPOINTS[endpoint]
@@ -66,10 +70,43 @@ def collect_endpoint(pages: DataFrame, endpoint: str, out_dir: str, fixed_bound:
     rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
 
     candidates = page_candidates(pages, endpoint, fixed_bound, facts=facts)
-    save_keyed(normalize(candidates, tz), f"{out_dir}/records", keys)
+    save_keyed(normalize(candidates, tz, publication_prefix), f"{out_dir}/records", keys)
     table = load_keyed(spark, f"{out_dir}/records", schema, keys).select(*schema.fieldNames())
-    table.write.mode("errorifexists").parquet(f"{out_dir}/table")
-    return spark.read.parquet(f"{out_dir}/table"), spark.read.parquet(f"{out_dir}/rejects")
+    return table, spark.read.parquet(f"{out_dir}/rejects")
+
+
+def collect_endpoint(pages: DataFrame, endpoint: str, out_dir: str, fixed_bound: int | None = None, tz: str = "UTC",
+                     publication_prefix: str = PUBLICATION_PREFIX) -> tuple[DataFrame, DataFrame]:
+    """Run the collection of one endpoint into ``out_dir``; returns its ``table`` read back, and the rejected fetches."""
+    table, rejects = collected_records(pages, endpoint, out_dir, fixed_bound, tz, publication_prefix)
+    return storage.materialize(table, f"{out_dir}/table"), rejects
+
+
+#: Names under which the collected endpoints are stored.
+DATASETS = {"projects": "projects", "outcomes/publications": "publications", "organisations": "organisations", "funds": "funds"}
+
+
+def collect_all_endpoints(spark: SparkSession, base_dir: str, store: str | None = None,
+                          publication_prefix: str = PUBLICATION_PREFIX) -> DataFrame:
+    """Collect all endpoints and replace the datasets ``projects``, ``publications``, ``organisations`` and ``funds``.
+
+    ``rejected_fetches`` holds the unusable fetches with their reason, and ``project_texts``
+    the stored projects' texts, ready for annotation.  Returns a row per endpoint with its
+    numbers of fetches, of those rejected, and of stored rows.  ``store`` is the datasets'
+    folder, by default the shared one.
+    """
+    pages = read_table(spark, base_dir, "api_pages")
+    out = storage.new_run_dir(spark, "collect_all_endpoints")
+    stored, rejected = [], []
+    for endpoint, name in DATASETS.items():
+        table, rejects = collected_records(pages, endpoint, f"{out}/{name}", publication_prefix=publication_prefix)
+        stored.append((endpoint, datasets.save(table, name, store).count()))
+        rejected.append(rejects)
+    rejects = datasets.save(reduce(DataFrame.unionByName, rejected).select("endpoint", "run_id", "page", "reason"), "rejected_fetches", store)
+    datasets.save(project_documents(datasets.load(spark, "projects", store)), "project_texts", store)
+    count = lambda rows, name: rows.groupBy("endpoint").agg(F.count("*").alias(name))
+    found = spark.createDataFrame(stored, "endpoint string, n_rows long").join(count(pages, "n_fetches"), "endpoint", "left").join(count(rejects, "n_rejected"), "endpoint", "left")
+    return found.fillna(0).select("endpoint", "n_fetches", "n_rejected", "n_rows")
 
 
 def _collect(spark: SparkSession, base_dir: str, endpoint: str, job: str,

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from grantscape import storage
+from grantscape import datasets, storage
 from grantscape.functions.dates import epoch_year
 from grantscape.functions.links import link_target
 from grantscape.plans import inputs
@@ -18,7 +19,7 @@ from grantscape.plans.annotate import entity_table, rake_table, text_inputs, vec
 from grantscape.operators import rake
 from grantscape.operators.latest import latest_by_key
 from grantscape.operators.normalize import normalize_projects
-from grantscape.sources.tables import read_if_there, read_table
+from grantscape.sources.tables import read_table
 
 
 def _projects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,36 +127,32 @@ def consensus_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("votes") >= 2)
 
 
-def refresh_annotations(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+def refresh_annotations(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Re-extract RAKE phrases only for projects that are new or edited since the stored annotations.
 
-    ``table`` is the folder of the stored annotations, which earlier calls have filled;
-    without it, a new one is filled from all runs but the latest.  Refreshed projects are
-    added as a new version, and readers take each project's latest.
+    ``store`` is the folder of the datasets that earlier calls have filled; without it, new
+    annotations are made from all runs but the latest.  Refreshed projects are added to the
+    dataset ``rake_annotations``, and each project's latest row counts.
     """
     rec = read_table(spark, base_dir, "project_records")
-    if table is None:
-        table = storage.new_run_dir(spark, "refresh_annotations") + "/rake_keywords"
+    if store is None:
+        store = storage.new_run_dir(spark, "refresh_annotations")
         last_run = rec.agg(F.max("run_id")).first()[0]
-        _refresh(spark, base_dir, table, rec.filter(F.col("run_id") < last_run))
-    return _refresh(spark, base_dir, table, rec)
+        _refresh(spark, base_dir, store, rec.filter(F.col("run_id") < last_run))
+    return _refresh(spark, base_dir, store, rec)
 
 
-_ANNOTATIONS = "project_id string, rake_keywords array<string>, text_hash string, version int"
+_ANNOTATIONS = T.StructType().add("project_id", "string").add("rake_keywords", T.ArrayType(T.StringType())).add("text_hash", "string")
 
 
-def _refresh(spark: SparkSession, base_dir: str, table: str, records: DataFrame) -> DataFrame:
-    stored = read_if_there(spark, table, _ANNOTATIONS)
-    version = (stored.agg(F.max("version")).first()[0] or 0) + 1
-    known = stored.groupBy("project_id").agg(F.max_by("text_hash", "version").alias("known"))
+def _refresh(spark: SparkSession, base_dir: str, store: str, records: DataFrame) -> DataFrame:
+    known = datasets.load_latest(spark, "rake_annotations", "project_id", _ANNOTATIONS, store).select("project_id", F.col("text_hash").alias("known"))
     projects = normalize_projects(latest_by_key(records, ["id"])).select("project_id", "title", "abstract_text")
     text_hash = F.sha2(F.to_json(F.struct("title", "abstract_text")), 256)
     flags = projects.withColumn("text_hash", text_hash).join(known, "project_id", "left")
     flags = storage.checkpointed(flags.withColumn("refreshed", ~F.col("text_hash").eqNullSafe(F.col("known"))))
     new = rake_table(text_inputs(spark, base_dir, flags.filter("refreshed").select("project_id", "title", "abstract_text")))
-    (new.join(flags.select("project_id", "text_hash"), "project_id").withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("version").parquet(table))
-    current = read_if_there(spark, table, _ANNOTATIONS).groupBy("project_id").agg(
-        F.max_by("rake_keywords", "version").alias("rake_keywords"))
+    datasets.add(new.join(flags.select("project_id", "text_hash"), "project_id").select(*_ANNOTATIONS.names), "rake_annotations", store)
+    current = datasets.load_latest(spark, "rake_annotations", "project_id", _ANNOTATIONS, store)
     return flags.select("project_id", "refreshed").join(current, "project_id", "left").select(
         "project_id", F.coalesce("rake_keywords", F.array().cast("array<string>")).alias("rake_keywords"), "refreshed")
