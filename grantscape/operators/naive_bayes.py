@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from grantscape import storage
 from grantscape.functions.text import word_tokens
-from grantscape.operators.centroids import RATIOS, best_ratio, pick
+from grantscape.operators.label_choice import RATIOS, best_ratio, pick
 
 
 @dataclass

@@ -21,6 +21,14 @@ from grantscape.operators.tokens import flag_stop_words
 DIM = 64
 
 
+def vector_size(vectors: DataFrame, column: str = "vector") -> int:
+    """How many values the vectors of a table have; all must have the same number."""
+    least, most = vectors.agg(F.min(F.size(column)), F.max(F.size(column))).first()
+    if least != most:
+        raise ValueError(f"vectors have between {least} and {most} values")
+    return most if most is not None else DIM
+
+
 def kept_terms(tokens: DataFrame, stops: DataFrame) -> DataFrame:
     """Tokens a vector is built from: words of 2+ characters that are not stop words."""
     words = tokens.filter(F.col("is_word") & (F.length("lower") >= 2)).select("id", "pos", "lower")

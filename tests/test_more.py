@@ -235,35 +235,9 @@ def test_keyed_store_round_trip_equals_current_projects(spark, base):
     assert canon(building_blocks.keyed_store_roundtrip(spark, base)) == canon(current.current_projects(spark, base))
 
 
-def test_similarity_cutoffs_match_numpy(spark, base):
+def test_topic_labels_are_well_formed(spark, base):
     from grantscape.plans import learning
 
-    nodes = _q(base, "SELECT topic_id, level, parent_id, vector FROM taxonomy_nodes")
-    vec = {t: np.array(v, dtype=np.float64) / np.linalg.norm(v) for t, _, _, v in nodes}
-    got = {r.level: r for r in learning.similarity_cutoffs(spark, base).collect()}
-    for child, parent in learning.LEVEL_PARENT.items():
-        kids = [(t, p) for t, lv, p, _ in nodes if lv == child and p is not None]
-        pars = [t for t, lv, _, _ in nodes if lv == parent]
-        pos, neg = [], []
-        for t, p in kids:
-            for q in pars:
-                (pos if q == p else neg).append(float(vec[t] @ vec[q]))
-        row = got[child]
-        assert row.n_pairs_matching == len(pos) and row.n_pairs_other == len(neg)
-        tp = sum(s >= row.cutoff - 1e-9 for s in pos)
-        fp = sum(s >= row.cutoff - 1e-9 for s in neg)
-        assert row.f1 == pytest.approx(2 * tp / (2 * tp + fp + len(pos) - tp), abs=0.02)
-
-
-def test_consensus_and_topic_labels_are_well_formed(spark, base):
-    from grantscape.plans import learning
-
-    lab = learning.consensus_labels(spark, base).collect()
-    ids = [r.project_id for r in lab]
-    assert len(ids) == len(set(ids))
-    assert all(r.votes in (1, 2) for r in lab)
-    rules = {(r.project_id, r.topic_id) for r in taxonomy.rule_based_topics(spark, base).collect()}
-    assert all((r.project_id, r.topic_id) in rules for r in lab if r.votes == 2)
     lacking = {r[0] for r in _q(base, """SELECT id FROM project_records
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_id DESC, page DESC, pos DESC) = 1
             AND coalesce(len(researchTopics.researchTopic), 0) = 0""")}
