@@ -7,13 +7,16 @@ project without text, or without any phrase, gets an empty list.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscape import datasets, storage
-from grantscape.operators import entities, lexicon as lex, rake, vectors, yake
+from grantscape.functions.text import word_tokens
+from grantscape.operators import entities, entity_context, lexicon as lex, model_phrases, rake, vectors, yake
 from grantscape.operators.batches import assign_batches, write_batches
 from grantscape.operators.tokens import empty_for_missing, project_documents, stop_terms, tokenize
 from grantscape.plans import inputs
@@ -30,17 +33,21 @@ class TextInputs:
 
     ids: DataFrame        # (id) of every document, with or without text
     tokens: DataFrame     # shared token table
-    stops: DataFrame      # (term), broadcast when small
     base_dir: str
     spark: SparkSession
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    @cached_property
+    def stops(self) -> DataFrame:
+        """The stop list ``(term)``, broadcast when small; only read where an extractor needs it."""
+        return broadcast_if_small(stop_terms(self.table("lexicon")), MAX_BROADCAST_TERMS)
+
 
 def text_inputs(spark: SparkSession, base_dir: str, projects: DataFrame | None = None,
                 persist_tokens: bool = True) -> TextInputs:
-    """Token table and stop list for ``projects`` (default: current projects of ``base_dir``).
+    """Token table for ``projects`` (default: current projects of ``base_dir``).
 
     The token table is checkpointed by default: extractors read it from several
     branches, and Spark would otherwise tokenise the text again for each.
@@ -54,8 +61,7 @@ def text_inputs(spark: SparkSession, base_dir: str, projects: DataFrame | None =
     tokens = tokenize(docs.filter(F.col("text").isNotNull()))
     if persist_tokens:
         tokens = storage.checkpointed(tokens)
-    stops = broadcast_if_small(stop_terms(read_table(spark, base_dir, "lexicon")), MAX_BROADCAST_TERMS)
-    return TextInputs(docs.select("id"), tokens, stops, base_dir, spark)
+    return TextInputs(docs.select("id"), tokens, base_dir, spark)
 
 
 def _vectors(ti: TextInputs) -> DataFrame:
@@ -168,6 +174,40 @@ def annotate_vector_keyphrases(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("project_id", "keybert_keywords")
 
 
+def phrase_candidates(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(id, text)`` of every current project, and the ``(id, phrase)`` that could describe it."""
+    ti = text_inputs(spark, base_dir)
+    phrases = storage.checkpointed(model_phrases.candidate_phrases(vectors.kept_terms(ti.tokens, ti.stops)))
+    return project_documents(inputs.project_texts(spark, base_dir)), phrases
+
+
+def annotate_model_keyphrases(spark: SparkSession, base_dir: str, encode: Callable[[DataFrame], DataFrame], store: str | None = None) -> DataFrame:
+    """Five phrases per project that an outside model finds closest to its text, stored in batches of 100 by project id.
+
+    ``encode`` takes the table of distinct texts, written as the dataset ``texts_to_encode``,
+    and returns a table of ``text`` and ``vector``: it may start the model on that table and
+    read back what it wrote.  The result is the dataset ``model_keyphrases``.
+    """
+    docs, phrases = phrase_candidates(spark, base_dir)
+    encoded = encode(datasets.save(model_phrases.texts_to_encode(docs, phrases), "texts_to_encode", store))
+    found = empty_for_missing(docs.select("id"), model_phrases.closest_phrases(docs, phrases, encoded), "keybert_keywords")
+    batches = assign_batches(found.withColumnRenamed("id", "project_id"), "project_id")
+    return datasets.save(batches, "model_keyphrases", store, partition_by=("batch",)).select("project_id", "keybert_keywords")
+
+
+def link_entities_in_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dictionary entities that each project's names mean, given what else its text mentions."""
+    known = storage.checkpointed(entity_context.candidates(read_table(spark, base_dir, "entity_aliases")))
+    labels = known.select("uri").distinct()
+    terms = read_table(spark, base_dir, "term_vectors")
+    size = vectors.vector_size(terms)
+    words = labels.select("uri", F.explode(word_tokens(entities.uri_label(F.col("uri")))).alias("lower"))
+    pooled = vectors.pooled_vectors(words, terms, id_col="uri", dim=size).select("uri", "vector")
+    encoded = labels.join(pooled, "uri", "left").select("uri", F.coalesce("vector", vectors.zero_vector(size)).alias("vector"))
+    found = entity_context.link_in_context(text_inputs(spark, base_dir).tokens, known, encoded)
+    return found.withColumnRenamed("id", "project_id")
+
+
 def content_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lemmas of each project's nouns, proper nouns and adjectives, in text order."""
     return content_table(text_inputs(spark, base_dir))

@@ -24,7 +24,8 @@ from grantscape.operators.normalize import (
 )
 from grantscape.operators.schemas import PROJECT_TABLE
 from grantscape.operators.tokens import project_documents
-from grantscape.sources.pages import fetch_facts, page_candidates, page_rejects
+from grantscape.sources.fields import changed_fields, field_summary
+from grantscape.sources.pages import fetch_facts, page_candidates, page_coverage, page_rejects
 from grantscape.sources.record_store import load_keyed, save_keyed
 from grantscape.sources.tables import read_table
 
@@ -146,8 +147,11 @@ def page_rejects_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_rejects(read_table(spark, base_dir, "api_pages"))
 
 
+def field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record fields that appear, vanish or change type between the crawl runs of each endpoint."""
+    return changed_fields(storage.checkpointed(field_summary(read_table(spark, base_dir, "api_pages"))))
+
+
 def page_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per endpoint and run: page bound, empty-page stop, kept and missing pages."""
-    from grantscape.sources.pages import page_coverage
-
     return page_coverage(read_table(spark, base_dir, "api_pages"))
