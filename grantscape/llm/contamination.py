@@ -8,8 +8,8 @@ suffix position.  All phrases are searched backwards together, one symbol a step
 their occurrences are located by walking to the next sampled position and merged into
 spans to remove.
 
-The benchmark is searched block by block: at most ``BLOCK_BYTES`` of item text is sent to
-the tasks at a time, and a larger benchmark takes more passes over the texts.
+The benchmark is searched block by block: the phrases of at most ``BLOCK_BYTES`` of item text
+are sent to the tasks at a time, and a larger benchmark takes more passes over the texts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from grantscape.llm.texts import ALPHANUMERIC, slices, span_hashes, text_bytes, word_spans
@@ -28,6 +29,8 @@ PHRASE_WORDS = 10
 #: Item text sent to the tasks in one pass.
 BLOCK_BYTES = 16 << 20
 SAMPLE_EVERY = 8
+#: Phrases searched at once.
+SEARCHED = 1 << 16
 #: Text in one index.
 SHARD_BYTES = 8 << 20
 
@@ -117,24 +120,46 @@ def _suffix_order(sequence: np.ndarray) -> np.ndarray:
 
 
 class Phrases:
-    """The distinct phrases of a block of items, as numbers of the items' words."""
+    """The distinct phrases of a block of items, as stretches of the items' numbered words.
+
+    Everything is held in a few flat arrays, which take about four bytes per byte of item text.
+    """
 
     def __init__(self, items: pa.Table, size: int):
         data, offsets = text_bytes(items.column("text").combine_chunks())
         starts, ends, row = word_spans(data, offsets, ALPHANUMERIC)
         hashes = span_hashes(data, starts, ends)
-        self.vocabulary = np.unique(hashes)
-        numbers = np.searchsorted(self.vocabulary, hashes) + 1
-        found: dict[bytes, set[str]] = {}
-        first = np.searchsorted(row, np.arange(items.num_rows + 1))
-        for item, start, end in zip(items.column("item").to_pylist(), first, first[1:]):
-            for at in range(start, max(end - size, start) + 1) if end > start and item is not None else ():
-                found.setdefault(numbers[at:min(at + size, end)].astype("<i8").tobytes(), set()).add(item)
-        self.lengths = np.array([len(p) // 8 for p in found], np.int64)
-        self.words = np.zeros((len(found), size), np.int64)
-        for at, phrase in enumerate(found):
-            self.words[at, :len(phrase) // 8] = np.frombuffer(phrase, "<i8")
-        self.items = [sorted(x) for x in found.values()]
+        self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        self.words = (numbers + 1).astype(np.int32)
+        bounds = np.searchsorted(row, np.arange(items.num_rows + 1))
+        first, end, at = bounds[row], bounds[row + 1], np.arange(len(row))
+        start = np.flatnonzero((at + size <= end) | (at == first) & (end - first < size))
+        length = np.minimum(end[start] - start, size)
+        keys = length.astype(np.uint64)
+        for place in range(size):  # a phrase's key sums its words' hashes, each times a number of its place
+            inside = place < length
+            keys[inside] += hashes[start[inside] + place] * np.uint64(pow(0x9E3779B97F4A7C15, place + 1, 1 << 64))
+        _, one, phrase = np.unique(keys, return_index=True, return_inverse=True)
+        self.starts, self.lengths, self.size = start[one].astype(np.int32), length[one].astype(np.int32), size
+        names, item = np.unique(np.array(items.column("item").to_pylist(), object), return_inverse=True)
+        pairs = np.unique(phrase * max(len(names), 1) + item[row[start]])
+        self.names, self.holders = names, (pairs % max(len(names), 1)).astype(np.int32)
+        self.holder_cuts = np.searchsorted(pairs // max(len(names), 1), np.arange(len(one) + 1)).astype(np.int32)
+
+    def items(self, phrase: int) -> list[str]:
+        """The items that hold a phrase."""
+        return self.names[self.holders[self.holder_cuts[phrase]:self.holder_cuts[phrase + 1]]].tolist()
+
+    def possible(self, numbers: np.ndarray) -> np.ndarray:
+        """The phrases whose words all are among ``numbers``."""
+        absent = np.ones(len(self.vocabulary) + 1, bool)
+        absent[numbers] = False
+        before = np.concatenate(([0], np.cumsum(absent[self.words], dtype=np.int32)))
+        return np.flatnonzero(before[self.starts + self.lengths] == before[self.starts])
+
+    def written_out(self, phrases: np.ndarray) -> np.ndarray:
+        """A row of word numbers per phrase; what follows a shorter phrase has no meaning."""
+        return self.words[np.minimum(self.starts[phrases, None] + np.arange(self.size), len(self.words) - 1)].astype(np.int64)
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's number; 0 for words of no item."""
@@ -161,8 +186,11 @@ def occurrences(numbers: np.ndarray, row: np.ndarray, phrases: Phrases) -> tuple
     within = np.arange(len(stretch)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     word = starts[stretch] + within
     sequence = np.where(within < sizes[stretch] - 1, numbers[np.minimum(word, len(numbers) - 1)], 0)
-    phrase, at = FMIndex(sequence, len(phrases.vocabulary) + 1).search(phrases.words, phrases.lengths)
-    return phrase, word[at]
+    index, wanted, found = FMIndex(sequence, len(phrases.vocabulary) + 1), phrases.possible(sequence), []
+    for part in np.split(wanted, range(SEARCHED, len(wanted), SEARCHED)):
+        phrase, at = index.search(phrases.written_out(part), phrases.lengths[part])
+        found.append((part[phrase], word[at]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 class Found:
@@ -174,7 +202,7 @@ class Found:
         phrase, word = occurrences(phrases.number(span_hashes(data, starts, ends)), row, phrases)
         self.items: list[set[str]] = [set() for _ in range(batch.num_rows)]
         for at, number in np.unique(np.stack((row[word], phrase)), axis=1).T.tolist():
-            self.items[at].update(phrases.items[number])
+            self.items[at].update(phrases.items(number))
         self.n_words = np.bincount(row, minlength=batch.num_rows)
         first = np.cumsum(self.n_words) - self.n_words
         last = word + phrases.lengths[phrase]
@@ -227,8 +255,10 @@ def _with_passages(docs: DataFrame, benchmark: DataFrame, text: str, item_id: st
         if earlier:  # a further pass starts from written rows, so only one block is in memory
             docs = materialize(docs, new_run_dir(docs.sparkSession, "passages"))
 
-        def scan(batches: Iterator[pa.RecordBatch], items: pa.Table = items, earlier: bool = earlier) -> Iterator[pa.RecordBatch]:
-            phrases = Phrases(items, phrase_words)
+        shared = docs.sparkSession.sparkContext.broadcast(Phrases(items, phrase_words))
+
+        def scan(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared, earlier: bool = earlier) -> Iterator[pa.RecordBatch]:
+            phrases = shared.value
             for batch in batches:
                 for part in slices(batch, text, SHARD_BYTES):
                     found = Found(part, text, phrases, part.column(column) if earlier else None)
