@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from grantscape.llm import context_tree
+from grantscape.llm import context_tree, word_frequency
 from grantscape.llm.context_tree import DEPTH, score_texts
 from grantscape.llm.word_frequency import score_by_words
 
@@ -68,7 +68,10 @@ def test_context_tree(spark, monkeypatch, block):
         assert (name, pytest.approx(score, rel=1e-5)) == (str(row.doc_id), row.score)
 
 
-def test_word_frequencies(spark):
+@pytest.mark.parametrize("common, bucket", [(10_000, 8_000_000), (12, 20), (1, 3)])
+def test_word_frequencies(spark, monkeypatch, common, bucket):
+    monkeypatch.setattr(word_frequency, "COMMON", common)
+    monkeypatch.setattr(word_frequency, "BUCKET_TOKENS", bucket)
     rows = documents()
     tokens = lambda text: [*lower(text).split(), None]
     seen = collections.Counter(t for _, held, text in rows if not held for t in tokens(text))
