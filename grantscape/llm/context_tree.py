@@ -6,10 +6,12 @@ mixes the estimates of all depths: a context's weight is the probability it give
 training text, against that of all longer contexts below it.
 
 The tree is learned from counts of byte strings (context and next byte), summed by
-Spark over all texts.  Strings that only held-out texts have are listed with count 0, so
-the finished table gives a probability for every position of every text, and scoring is
-one lookup a byte.  The table is sent to the tasks in blocks of at most BLOCK_STRINGS
-strings; more strings take more passes over the texts, whose results add up.
+Spark over all texts.  Tasks weigh the tree in parts whose contexts end alike; only its top,
+the contexts of at most TOP bytes, is joined on the driver and sent back.  Strings that only
+held-out texts have are listed with count 0, so the finished table gives a probability for
+every position of every text, and scoring is one lookup a byte.  The table is sent to the
+tasks in blocks of at most BLOCK_STRINGS strings; more strings take more passes over the
+texts, whose results add up.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from grantscape.storage import materialize, new_run_dir
 
 DEPTH = 5
 BLOCK_STRINGS = 4_000_000
+#: Strings that one task weighs together, on average.
+PART_STRINGS = 500_000
 #: Text whose strings are counted before they are sent on.
 COUNTED_BYTES = 8 << 20
-#: Contexts of this many bytes are never split between blocks.
+#: The driver joins contexts of up to this many bytes, so at most 65,536 with 255 nodes each.
 TOP = 2
 
 _STRING = np.uint64((1 << 8 * (DEPTH + 1)) - 1)
@@ -118,26 +122,48 @@ def _levels(found: np.ndarray, n: np.ndarray, bit: int, least: int) -> list[Leve
     return out
 
 
-def _top(blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[list[Level]]:
-    """For every decision, the levels from depth TOP to 0, joined from all blocks."""
-    parts: list[list[Level]] = [[] for _ in range(8)]
-    for found, n in blocks:
-        for bit in range(8):
-            parts[bit].append(_levels(found, n, bit, TOP)[-1])
-    out = []
-    for levels in parts:
-        joined = Level.__new__(Level)
-        keys = np.concatenate([x.keys for x in levels])
-        order = np.argsort(keys)
-        for name in ("keys", "zeros", "ones", "one", "weighted", "own"):
-            setattr(joined, name, np.concatenate([getattr(x, name) for x in levels])[order])
-        chain = [joined]
+_NODE = {"keys": np.uint64, "zeros": np.float64, "ones": np.float64, "one": np.float64, "weighted": np.float64, "own": np.float64}
+
+
+def _top(nodes: pa.Table) -> list[list[Level]]:
+    """For every decision, the levels from depth TOP to 0, from the nodes at depth TOP."""
+    out, bits = [], np.asarray(nodes.column("bit"))
+    for bit in range(8):
+        level, rows = Level.__new__(Level), np.flatnonzero(bits == bit)
+        rows = rows[np.argsort(np.asarray(nodes.column("keys")).view(np.uint64)[rows])]
+        for name, kind in _NODE.items():
+            setattr(level, name, np.asarray(nodes.column(name)).view(kind)[rows])
+        chain = [level]
         for depth in range(TOP, 0, -1):
             chain.append(chain[-1].above(depth))
         out.append(chain)
     return out
 
 
+def _strings_and_counts(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.asarray(group.column("string")).view(np.uint64), np.asarray(group.column("n"))
+
+
+def string_probabilities(counts: DataFrame) -> DataFrame:
+    """``(string, n)`` with ``value``, the log10 of the chance that each string's last byte follows its context."""
+    near = F.shiftright("string", 8 * (DEPTH - TOP)).bitwiseAND(F.lit((1 << 8 * TOP) - 1))
+    parts = counts.withColumn("part", F.pmod(F.xxhash64(near), F.lit(counts.count() // PART_STRINGS + 1))).groupBy("part")
+
+    def weigh(group: pa.Table) -> pa.Table:
+        found, n = _strings_and_counts(group)
+        levels = [_levels(found, n, bit, TOP)[-1] for bit in range(8)]
+        columns = {name: np.concatenate([getattr(x, name).astype(kind) for x in levels]) for name, kind in _NODE.items()}
+        return pa.table({"bit": np.repeat(np.arange(8), [len(x.keys) for x in levels]), **columns, "keys": columns["keys"].view(np.int64)})
+
+    nodes = parts.applyInArrow(weigh, "bit long, keys long, zeros double, ones double, one double, weighted double, own double").toArrow()
+    top = counts.sparkSession.sparkContext.broadcast(_top(nodes))
+
+    def score(group: pa.Table) -> pa.Table:
+        return pa.table({"string": group.column("string"), "n": group.column("n"), "value": log_probabilities(*_strings_and_counts(group), top.value)})
+
+    return parts.applyInArrow(score, "string long, n long, value double")
+
+
 def log_probabilities(found: np.ndarray, n: np.ndarray, top: list[list[Level]]) -> np.ndarray:
     """log10 of the chance that each string's last byte follows its context."""
     total = np.zeros(len(found))
@@ -201,18 +227,13 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", text: str = "text")
     """
     spark = docs.sparkSession
     counts = materialize(count_strings(docs.select(F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))), new_run_dir(spark, "context_tree"))
-    blocks = -(-counts.count() // BLOCK_STRINGS) or 1
-    near = F.shiftright("string", 8 * (DEPTH - TOP)).bitwiseAND(F.lit((1 << 8 * TOP) - 1))
-
-    def block(number: int) -> tuple[np.ndarray, np.ndarray]:
-        table = counts.where(F.pmod(F.xxhash64(near), F.lit(blocks)) == number).toArrow()
-        return np.asarray(table.column("string")).view(np.uint64), np.asarray(table.column("n"))
-
-    top = _top(block(i) for i in range(blocks))
+    table = materialize(string_probabilities(counts), new_run_dir(spark, "context_tree"))
+    blocks = -(-table.count() // BLOCK_STRINGS) or 1
     scored = docs.withColumn("score", F.lit(0.0))
     for number in range(blocks):
         if number:
-            scored = materialize(scored, new_run_dir(spark, "context_tree"))  # so that one table is in memory at a time
-        found, n = block(number)
-        scored = _score(scored, text, Table(found, log_probabilities(found, n, top), n))
+            scored = materialize(scored, new_run_dir(spark, "context_tree"))  # so that one block is in memory at a time
+        block = table.where(F.pmod(F.xxhash64("string"), F.lit(blocks)) == number).toArrow()
+        found, n = _strings_and_counts(block)
+        scored = _score(scored, text, Table(found, np.asarray(block.column("value")), n))
     return scored

@@ -60,6 +60,7 @@ def tree_scores(rows):
 @pytest.mark.parametrize("block", [4_000_000, 150])
 def test_context_tree(spark, monkeypatch, block):
     monkeypatch.setattr(context_tree, "BLOCK_STRINGS", block)
+    monkeypatch.setattr(context_tree, "PART_STRINGS", block // 3)
     rows = documents()[::3]
     found = score_texts(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, held_out boolean, text string, score string"))
     assert found.columns == ["doc_id", "held_out", "text", "score"]
