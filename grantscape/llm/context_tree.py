@@ -29,7 +29,7 @@ from grantscape.storage import materialize, new_run_dir
 DEPTH = 5
 BLOCK_STRINGS = 4_000_000
 #: Strings that one task weighs together, on average.
-PART_STRINGS = 500_000
+PART_STRINGS = 100_000
 #: Text whose strings are counted before they are sent on.
 COUNTED_BYTES = 8 << 20
 #: The driver joins contexts of up to this many bytes, so at most 65,536 with 255 nodes each.

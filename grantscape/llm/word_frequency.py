@@ -18,14 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from grantscape.llm.texts import NOT_SPACE, slices, span_hashes, text_bytes, word_spans
-from grantscape.storage import materialize, new_run_dir
+from grantscape.storage import materialize, new_run_dir, shuffle_partitions
 
 #: Text whose words are sent together.
 SENT_BYTES = 8 << 20
 #: A word is common if more than one in so many tokens is that word; there can't be more common words than this.
 COMMON = 10_000
-#: Training tokens per bucket of words.
-BUCKET_TOKENS = 8_000_000
+#: Training tokens per bucket of words, at most.
+BUCKET_TOKENS = 4_000_000
 
 _END = np.uint64(0)  # stands for the end of a text, a word of its own
 _ARRAYS = ["words", "uses", "texts", "counts"]
@@ -68,7 +68,7 @@ def score_by_words(docs: DataFrame, held_out: str = "held_out", text: str = "tex
     common = table.where(F.col("n") * COMMON > n).toArrow()
     order = np.argsort(np.asarray(common.column("word")).view(np.uint64))
     common_words, common_counts = np.asarray(common.column("word")).view(np.uint64)[order], np.asarray(common.column("n"))[order]
-    buckets = n // BUCKET_TOKENS + 1
+    buckets = max(n // BUCKET_TOKENS + 1, shuffle_partitions(spark))
     about = T.StructType([docs.schema[x] for x in kept] + [T.StructField("n_tokens", T.LongType()), T.StructField("sum", T.DoubleType()), T.StructField("known", T.LongType())])
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
