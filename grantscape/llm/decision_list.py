@@ -90,10 +90,10 @@ def _precision(rule: Rule, columns: dict[str, np.ndarray], poor: np.ndarray) ->
     return poor[covered].sum() / (covered.sum() + 0.5)
 
 
-def _grow(columns: dict[str, np.ndarray], poor: np.ndarray, most_terms: int = 4) -> Rule:
+def _grow(columns: dict[str, np.ndarray], poor: np.ndarray) -> Rule:
     """Add the threshold with the greatest information gain until only poor texts are covered."""
     rule = Rule()
-    for _ in range(most_terms):
+    while True:
         covered = rule.covers(columns)
         p, n = poor[covered].sum(), (~poor[covered]).sum()
         if not p or not n:
@@ -114,10 +114,10 @@ def _grow(columns: dict[str, np.ndarray], poor: np.ndarray, most_terms: int = 4)
     return rule
 
 
-def learn_rules(columns: dict[str, np.ndarray], poor: np.ndarray, most_rules: int = 12) -> list[Rule]:
+def learn_rules(columns: dict[str, np.ndarray], poor: np.ndarray) -> list[Rule]:
     """Rules in the order found; empty if no rule is precise enough on unseen rows."""
     rules, growing = [], np.arange(len(poor)) % 3 > 0
-    while len(rules) < most_rules and poor[growing].any():
+    while poor[growing].any():
         pick = lambda rows: {k: v[rows] for k, v in columns.items()}
         rule = _grow(pick(growing), poor[growing])
         test, test_poor = pick(~growing), poor[~growing]
@@ -135,7 +135,8 @@ def fit_rules(statistics: DataFrame, labels: DataFrame, quality: str = "quality"
     """Learn from at most ``rows`` labelled texts; ``quality`` is 0 for poor ones.  Labels without id or value are left out."""
     sample = (labels.where(F.col(label_id).isNotNull() & F.col(quality).isNotNull()).groupBy(F.col(label_id).alias("doc_id")).agg((F.min(quality) == 0).alias("poor"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    found = statistics.join(F.broadcast(sample), "doc_id").select("poor", *FEATURES).limit(2 * rows).collect()  # at most SAMPLE_ROWS small rows
+    # At most ``rows`` small rows: where ids repeat in the table, one text counts.
+    found = statistics.join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.max(F.struct("poor", *FEATURES)).alias("r")).select("r.*").collect()
     table = np.array([[float(x) for x in r] for r in found]).reshape(len(found), len(FEATURES) + 1)
     order = np.lexsort(table.T)
     return learn_rules(dict(zip(FEATURES, table[order, 1:].T)), table[order, 0] > 0)

@@ -66,8 +66,9 @@ def _sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label_id
 
     graded = (labels.where(F.col(grade).isNotNull() & F.col(label_id).isNotNull()).groupBy(F.col(label_id).alias("id")).agg(F.max(grade).cast("int").alias("grade"))
               .orderBy(F.xxhash64("id"), "id").limit(rows))
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(graded), "id")  # at most SAMPLE_ROWS small rows
-    table = texts.select("grade", "text").mapInArrow(read, "grade int, keys binary").limit(2 * rows).toArrow()  # ids may repeat in docs
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(graded), "id")  # at most ``rows`` small rows
+    texts = texts.groupBy("id").agg(F.max("grade").alias("grade"), F.max("text").alias("text"))  # where ids repeat in docs, one text counts
+    table = texts.select("grade", "text").mapInArrow(read, "grade int, keys binary").toArrow()
     keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
     grades = np.asarray(table.column("grade"), np.int64)
     return grades, np.repeat(np.arange(len(keys), dtype=np.int32), [len(x) for x in keys]), np.concatenate(keys) if keys else np.zeros(0, np.uint64)

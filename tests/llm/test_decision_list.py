@@ -41,6 +41,15 @@ def test_rules_hold_on_other_texts():
     assert learn_rules({"symbols": rng.random(500)}, rng.random(500) < 0.3) == []
 
 
+def test_as_many_rules_as_the_texts_need():
+    rng = np.random.default_rng(4)
+    values = rng.random(20_000)
+    poor = (values * 30).astype(int) % 2 == 1  # fifteen separate ranges
+    rules = learn_rules({"symbols": values[:15_000]}, poor[:15_000])
+    found = np.any([rule.covers({"symbols": values[15_000:]}) for rule in rules], axis=0)
+    assert len(rules) > 12 and (found == poor[15_000:]).mean() > 0.95
+
+
 def test_verdict_takes_the_first_rule_that_holds(spark):
     rows = spark.createDataFrame([(1, 0.9, 0.1), (2, 0.1, 0.9), (3, 0.1, 0.1)], "doc_id long, symbols double, capitals double")
     rules = [Rule([("symbols", True, 0.5)]), Rule([("capitals", True, 0.5), ("symbols", False, 0.2)])]
