@@ -63,7 +63,7 @@ def test_topic_keyword_profile(spark, base, phrases):
             if t and t.percentage is not None:
                 weights.update({(t.id, x): t.percentage / 100 for x in set(phrases[i])})
     found = keywords.topic_keyword_profile(spark, base).collect()
-    assert len({(r.topic_id, r.rank) for r in found}) == len(found) == len(top({k: v for k, v in weights.items() if k[0] is not None}, 10)) + len(top({("", x): v for (t, x), v in weights.items() if t is None}, 10))
+    assert len({(r.topic_id, r.rank) for r in found}) == len(found) == len(top(weights, 10))
     by_topic = collections.defaultdict(list)
     for r in found:
         assert r.weight == pytest.approx(weights[r.topic_id, r.keyword])
