@@ -63,8 +63,8 @@ OTHER_MENTIONS = [
     "The font of the title is open to debate", "The eclipse was visible to the public", "The union published a common development plan", "The artistic director released a statement", "A boost for the software industry",
 ]
 #: Words of notices that are too common in other texts to look for.
-COMMON = {"a", "all", "an", "and", "any", "as", "at", "available", "be", "by", "event", "fee", "file", "for", "free", "has", "held", "in", "into", "is", "it", "library", "made", "may", "no", "not", "obtain", "of",
-          "or", "person", "possible", "program", "provided", "public", "purpose", "released", "shared", "terms", "text", "the", "this", "to", "under", "use", "version", "will", "with", "without", "work", "you"}
+COMMON = {"a", "all", "an", "and", "any", "as", "at", "available", "be", "by", "event", "fee", "file", "for", "free", "has", "held", "in", "into", "is", "it", "library", "made", "may", "nc", "nd", "no", "not", "obtain", "of",
+          "on", "or", "person", "possible", "program", "provided", "public", "purpose", "released", "sa", "shared", "site", "terms", "text", "the", "this", "to", "under", "use", "version", "will", "with", "without", "work", "you"}
 #: Lines read together where a text breaks them within a sentence.
 WRAPPED = 4
 
