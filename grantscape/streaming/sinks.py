@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscape.operators.latest import latest_by_key
+from grantscape.storage import materialize, new_run_dir
 
 
 def attempt_path(path: str, batch_id: int) -> str:
@@ -23,11 +24,16 @@ def attempt_path(path: str, batch_id: int) -> str:
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch attempt to its own folder under ``path``."""
+    """A ``foreachBatch`` function writing each micro-batch attempt to its own folder under ``path``.
+
+    A ``transform`` may read the batch several times: it gets the batch as a written table, as
+    each reading would otherwise go through the source and all state again.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        out.write.mode("errorifexists").parquet(attempt_path(path, batch_id))
+        if transform is not None:
+            batch = transform(materialize(batch, new_run_dir(batch.sparkSession, "stream_batches")))
+        batch.write.mode("errorifexists").parquet(attempt_path(path, batch_id))
 
     return write
 
