@@ -50,6 +50,8 @@ def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: i
     words = flag_stop_words(words, stops)
     words = words.withColumn("term", _term(F.col("lower")))
     words = words.withColumn("stop", F.col("is_stop") | (F.length("term") < 3))
+    # Several aggregations read the words; keep what identifies them, and derive the rest where it is used.
+    words = storage.checkpointed(words.select("id", "pos", "token", "term", "sent", "stop"))
     words = words.withColumn("number", F.col("token").rlike(r"\p{N}"))
     ww = Window.partitionBy("id").orderBy("pos")
     prev_sent = F.lag("sent").over(ww)
@@ -66,9 +68,6 @@ def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: i
         for c in ("term", "token", "stop", "number"):
             words = words.withColumn(f"{c}{k}", F.lead(c, k).over(ww))
 
-    # Four aggregations read the word rows; compute them once.
-    words = storage.checkpointed(words)
-
     # term statistics
     per_sent = words.groupBy("id", "term", "sent").agg(
         F.count(F.lit(1)).alias("c"), F.count_if("acronym").alias("a"), F.count_if("capital").alias("u"),
