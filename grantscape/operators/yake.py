@@ -29,7 +29,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscape import storage
 from grantscape.operators.tokens import flag_stop_words
 
 
@@ -40,119 +39,77 @@ def _term(lower: Column) -> Column:
 
 def yake_keywords(tokens: DataFrame, stops: DataFrame, top: int = 20, max_len: int = 3,
                   dedup_threshold: float = 0.9) -> DataFrame:
-    """``(id, yake_keywords)``: up to ``top`` phrases of 1..``max_len`` words, best first."""
-    w_all = Window.partitionBy("id").orderBy("pos")
+    """``(id, yake_keywords)``: up to ``top`` phrases of 1..``max_len`` words, best first.
+
+    Windows and aggregates by document, or finer, all reuse the token table's partitioning.
+    What a term's statistics say returns to its words along with them, as a join on document
+    and term would shuffle both sides.
+    """
+    doc, by_pos = Window.partitionBy("id"), Window.partitionBy("id").orderBy("pos")
     ender = (~F.col("is_word") & F.col("token").rlike(r"[.!?]")).cast("int")
     t = tokens.select("id", "pos", "token", "lower", "is_word",
-                      F.coalesce(F.sum(ender).over(w_all.rowsBetween(Window.unboundedPreceding, -1)),
+                      F.coalesce(F.sum(ender).over(by_pos.rowsBetween(Window.unboundedPreceding, -1)),
                                  F.lit(0)).alias("sent"))
-    words = t.filter("is_word")
+    words = t.withColumn("n_sentences", F.max("sent").over(doc) + 1).filter("is_word")
     words = flag_stop_words(words, stops)
     words = words.withColumn("term", _term(F.col("lower")))
-    words = words.withColumn("stop", F.col("is_stop") | (F.length("term") < 3))
-    # Several aggregations read the words; keep what identifies them, and derive the rest where it is used.
-    words = storage.checkpointed(words.select("id", "pos", "token", "term", "sent", "stop"))
-    words = words.withColumn("number", F.col("token").rlike(r"\p{N}"))
-    ww = Window.partitionBy("id").orderBy("pos")
-    prev_sent = F.lag("sent").over(ww)
-    words = words.withColumn("sent_start", prev_sent.isNull() | (prev_sent != F.col("sent")))
-    words = words.withColumn("acronym", F.col("token").rlike(r"^\p{Lu}{2,}$"))
-    words = words.withColumn("capital", F.col("token").rlike(r"^\p{Lu}") & ~F.col("sent_start"))
+    words = words.select("id", "pos", "token", "term", "sent", "n_sentences", (F.col("is_stop") | (F.length("term") < 3)).alias("stop"))
+    prev_sent = F.lag("sent").over(by_pos)
+    sent_start = prev_sent.isNull() | (prev_sent != F.col("sent"))
     # neighbours: adjacent words with no punctuation token between them
-    prev_pos, next_pos = F.lag("pos").over(ww), F.lead("pos").over(ww)
-    words = words.withColumn("left", F.when(prev_pos == F.col("pos") - 1, F.lag("term").over(ww)))
-    words = words.withColumn("right", F.when(next_pos == F.col("pos") + 1, F.lead("term").over(ww)))
-    words = words.withColumn("n1", F.when(next_pos == F.col("pos") + 1, F.lead("term").over(ww)))
-    for k in range(1, max_len):
-        words = words.withColumn(f"p{k}", F.lead("pos", k).over(ww))
-        for c in ("term", "token", "stop", "number"):
-            words = words.withColumn(f"{c}{k}", F.lead(c, k).over(ww))
-
-    # term statistics
-    per_sent = words.groupBy("id", "term", "sent").agg(
-        F.count(F.lit(1)).alias("c"), F.count_if("acronym").alias("a"), F.count_if("capital").alias("u"),
-        F.max("stop").alias("stop"), F.collect_list("left").alias("ls"), F.collect_list("right").alias("rs"))
-    # Neighbour lists ride along with the sentence counts, so one aggregation per
-    # (document, term) gives every statistic; their sizes are bounded by one document.
-    terms = per_sent.groupBy("id", "term").agg(
-        F.sum("c").alias("tf"), F.sum("a").alias("tf_a"), F.sum("u").alias("tf_u"),
-        F.median("sent").alias("med"), F.count(F.lit(1)).alias("n_sent"), F.max("stop").alias("stop"),
-        F.flatten(F.collect_list("ls")).alias("ls"), F.flatten(F.collect_list("rs")).alias("rs"))
-    terms = terms.select("id", "term", "tf", "tf_a", "tf_u", "med", "n_sent", "stop",
-                         F.size("ls").alias("nl"), F.size(F.array_distinct("ls")).alias("dl"),
-                         F.size("rs").alias("nr"), F.size(F.array_distinct("rs")).alias("dr"))
-    doc = terms.groupBy("id").agg(
-        F.avg(F.when(~F.col("stop"), F.col("tf"))).alias("mean_tf"),
-        F.stddev_pop(F.when(~F.col("stop"), F.col("tf"))).alias("std_tf"),
-        F.max(F.when(~F.col("stop"), F.col("tf"))).alias("max_tf"))
-    n_sentences = t.groupBy("id").agg((F.max("sent") + 1).alias("n_sentences"))
-    terms = terms.join(doc, "id").join(n_sentences, "id")
+    words = words.select(
+        "*", (F.col("token").rlike(r"^\p{Lu}") & ~sent_start).alias("capital"),
+        F.when(F.lag("pos").over(by_pos) == F.col("pos") - 1, F.lag("term").over(by_pos)).alias("left"),
+        F.when(F.lead("pos").over(by_pos) == F.col("pos") + 1, F.lead("term").over(by_pos)).alias("right"))
+    words = words.withColumn("bg", F.count("right").over(Window.partitionBy("id", "term", "right")))
+
+    # term statistics; lists are bounded by one document
+    terms = words.groupBy("id", "term").agg(
+        F.count(F.lit(1)).alias("tf"), F.count_if(F.col("token").rlike(r"^\p{Lu}{2,}$")).alias("tf_a"), F.count_if("capital").alias("tf_u"),
+        F.sort_array(F.collect_set("sent")).alias("sents"), F.max("stop").alias("any_stop"), F.max("n_sentences").alias("n_sentences"),
+        F.count("left").alias("nl"), F.size(F.collect_set("left")).alias("dl"),
+        F.count("right").alias("nr"), F.size(F.collect_set("right")).alias("dr"),
+        F.collect_list(F.struct("pos", "token", "stop", "bg")).alias("places"))
+    counted = F.when(~F.col("any_stop"), F.col("tf"))
+    terms = terms.select("*", F.size("sents").alias("n_sent"), F.avg(counted).over(doc).alias("mean_tf"),
+                         F.stddev_pop(counted).over(doc).alias("std_tf"), F.max(counted).over(doc).alias("max_tf"))
+    middle = lambda up: F.col("sents")[F.floor((F.col("n_sent") - 1 + up) / 2).cast("int")]
     case = F.greatest("tf_a", "tf_u") / (1 + F.log("tf"))
-    pos = F.log(F.log(3 + F.col("med")))
+    pos = F.log(F.log(3 + (middle(0) + middle(1)) / 2))
     freq = F.col("tf") / F.greatest(F.coalesce(F.col("mean_tf") + F.col("std_tf"), F.lit(1.0)), F.lit(1e-12))
     dl = F.when(F.col("nl") > 0, F.col("dl") / F.col("nl")).otherwise(0.0)
     dr = F.when(F.col("nr") > 0, F.col("dr") / F.col("nr")).otherwise(0.0)
     rel = 1 + (dl + dr) * F.col("tf") / F.coalesce(F.col("max_tf"), F.col("tf"))
     spread = F.col("n_sent") / F.col("n_sentences")
     score = rel * pos / (case + freq / rel + spread / rel)
-    terms = terms.select("id", "term", "tf", F.when(score > 0, score).otherwise(F.lit(1e-12)).alias("s"))
-    bigrams = words.filter(F.col("n1").isNotNull()).groupBy("id", F.concat_ws(" ", "term", "n1").alias("bg")).agg(
-        F.count(F.lit(1)).alias("c"))
+    words = terms.select("id", "tf", F.when(score > 0, score).otherwise(F.lit(1e-12)).alias("s"), F.inline("places"))
 
     # candidates
+    words = words.withColumn("number", F.col("token").rlike(r"\p{N}"))
+    words = words.select("*", *(F.lead(c, k).over(by_pos).alias(f"{c}{k}") for k in range(1, max_len) for c in ("pos", "token", "stop", "number", "s", "tf", "bg")))
     grams = []
     for n in range(1, max_len + 1):
         idx = [""] + [str(k) for k in range(1, n)]
-        adjacent = F.lit(True)
-        for k in range(1, n):
-            adjacent = adjacent & (F.col(f"p{k}") == F.col("pos") + k)
-        clean = ~F.col("number")
+        ok = ~F.col("stop") & ~F.col(f"stop{idx[-1]}") & ~F.col("number")
         for k in range(1, n):
-            clean = clean & ~F.col(f"number{k}")
-        ok = adjacent & clean & ~F.col("stop") & ~F.col(f"stop{idx[-1]}")
+            ok = ok & (F.col(f"pos{k}") == F.col("pos") + k) & ~F.col(f"number{k}")
+        s = [F.col(f"s{i}") for i in idx]
+        prod, total = s[0], s[0]
+        for x in s[1:]:
+            prod, total = prod * x, total + x
+        if n == 3:
+            p = (F.col("bg") / F.col("tf")) * (F.col("bg1") / F.col("tf2"))
+            prod = F.when(F.col("stop1"), s[0] * s[2] * (2 - p)).otherwise(prod)
+            total = F.when(F.col("stop1"), s[0] + s[2] - (1 - p)).otherwise(total)
         grams.append(F.when(ok, F.struct(
-            F.lit(n).alias("n"),
             F.concat_ws(" ", *[F.lower(F.col(f"token{i}")) for i in idx]).alias("key"),
             F.concat_ws(" ", *[F.col(f"token{i}") for i in idx]).alias("surface"),
-            F.array(*[F.col(f"term{i}") for i in idx]).alias("terms"),
-            F.array(*[F.col(f"stop{i}") for i in idx]).alias("stops"))))
+            prod.alias("prod"), total.alias("total"))))
     cands = words.select("id", "pos", F.explode(F.array(*grams)).alias("g")).filter(F.col("g").isNotNull())
     cands = cands.groupBy("id", F.col("g.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("tf_p"), F.min("pos").alias("first"),
-        F.min_by(F.struct("g.surface", "g.terms", "g.stops"), F.col("pos")).alias("c"))
-    cands = storage.checkpointed(cands.select("id", "key", "tf_p", "first", "c.surface", "c.terms", "c.stops"))
-
-    # Term scores and bigram counts of each candidate, looked up by joins.
-    per_term = cands.select("id", "key", F.posexplode("terms").alias("i", "term")).join(
-        terms, ["id", "term"], "left").groupBy("id", "key").agg(
-        F.array_sort(F.collect_list(F.struct("i", "s", "tf"))).alias("t"))
-    inner = cands.filter((F.size("terms") == 3) & F.col("stops")[1]).select(
-        "id", "key", F.posexplode(F.array(F.concat_ws(" ", F.col("terms")[0], F.col("terms")[1]),
-                                          F.concat_ws(" ", F.col("terms")[1], F.col("terms")[2]))).alias("j", "bg"))
-    per_bigram = inner.join(bigrams, ["id", "bg"], "left").groupBy("id", "key").agg(
-        F.array_sort(F.collect_list(F.struct("j", F.coalesce("c", F.lit(0)).alias("c")))).alias("b"))
-    cands = cands.join(per_term, ["id", "key"]).join(per_bigram, ["id", "key"], "left")
-
-    def s_of(i: int) -> Column:
-        return F.col("t")[i]["s"]
-
-    def tf_of(i: int) -> Column:
-        return F.col("t")[i]["tf"]
-
-    def bg(j: int) -> Column:
-        return F.col("b")[j]["c"]
-
-    n = F.size(F.col("terms"))
-    prod = F.when(n == 1, s_of(0)).when(n == 2, s_of(0) * s_of(1))
-    total = F.when(n == 1, s_of(0)).when(n == 2, s_of(0) + s_of(1))
-    if max_len >= 3:
-        p = (bg(0) / tf_of(0)) * (bg(1) / tf_of(2))
-        inner_stop = F.col("stops")[1]
-        prod = prod.when(n == 3, F.when(inner_stop, s_of(0) * s_of(2) * (2 - p)).otherwise(s_of(0) * s_of(1) * s_of(2)))
-        total = total.when(n == 3, F.when(inner_stop, s_of(0) + s_of(2) - (1 - p)).otherwise(
-            s_of(0) + s_of(1) + s_of(2)))
-    cand_score = prod / (F.col("tf_p") * (1 + total))
-    scored = cands.select("id", "key", "first", "surface", cand_score.alias("score"))
+        F.count(F.lit(1)).alias("tf_p"), F.min("pos").alias("first"), F.min_by("g", "pos").alias("c"))
+    cand_score = F.col("c.prod") / (F.col("tf_p") * (1 + F.col("c.total")))
+    scored = cands.select("id", "key", "first", "c.surface", cand_score.alias("score"))
     ranked = scored.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("score", "first", "key", "surface"))).alias("r"))
 
     empty = F.array().cast("array<struct<key:string,surface:string>>")

@@ -220,3 +220,13 @@ def test_yake_drops_what_resembles_a_kept_phrase(spark):
     docs = _docs(spark, ["aaaaaaaaaaaa. aaaaaaaaaaab. aaaaaaaaaabb."])
     got = yake.yake_keywords(tokenize(docs), _stops(spark, ["the"])).first().yake_keywords
     assert got == ["aaaaaaaaaaaa", "aaaaaaaaaabb"]
+
+
+def _row_shuffles(df):
+    """Exchanges in the plan that move rows by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[-1].count("Exchange hashpartitioning")
+
+
+def test_yake_moves_a_document_once(spark):
+    docs = _docs(spark, ["Solar cells and wind farms. Solar cells store the light of day."])
+    assert _row_shuffles(yake.yake_keywords(tokenize(docs), F.broadcast(_stops(spark, ["the", "of", "and"])))) == 1
