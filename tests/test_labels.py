@@ -157,3 +157,17 @@ def test_vectors_of_any_length(spark):
     assert pooled_vectors(words, table, dim=vector_size(table)).first().vector == [i + 2.0 for i in range(384)]
     with pytest.raises(ValueError, match="between 1 and 384"):
         vector_size(table.union(spark.createDataFrame([("c", [1.0])], table.schema)))
+
+
+def test_a_proposal_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    kind = "item string, label long, strength double"
+    proposal = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 0.5), ("b", 1, 1.0)], kind).mapInArrow(counted, kind)
+    assert len(consensus.agree({"x": proposal}, "item", "label", 10).collect()) == 3
+    assert read.value == 3
