@@ -230,3 +230,11 @@ def _row_shuffles(df):
 def test_yake_moves_a_document_once(spark):
     docs = _docs(spark, ["Solar cells and wind farms. Solar cells store the light of day."])
     assert _row_shuffles(yake.yake_keywords(tokenize(docs), F.broadcast(_stops(spark, ["the", "of", "and"])))) == 1
+
+
+def test_vector_keyphrases_move_a_document_once(spark):
+    tokens = tokenize(_docs(spark, ["Solar cells and wind farms store the light of day."]))
+    terms = vectors.kept_terms(tokens, F.broadcast(_stops(spark, ["the", "of", "and"])))
+    known = F.broadcast(spark.createDataFrame([("solar", [1.0, 0.0]), ("wind", [0.5, 1.0])], "term string, vector array<float>"))
+    # once for the document's vector, once for its phrases
+    assert _row_shuffles(vectors.vector_keyphrases(terms, known, vectors.pooled_vectors(terms, known, dim=2), dim=2)) <= 2
