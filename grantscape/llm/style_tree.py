@@ -6,8 +6,9 @@ content importance is 1 less the entropy of each of its texts over the pages, so
 on every page counts nothing; its presentation importance is the entropy of the layouts
 that its parent shows.  Near copies of a page count as one page, or a reprinted article
 would look like what a site repeats.  Branches of low importance are removed from every
-page, but for those inside a marked article, and so are elements that name themselves
-navigation, advertising, comments and the like.
+page, and so are elements that name themselves navigation, advertising, comments and the
+like.  A marked article keeps the headings and lines that its site repeats beside other
+text; only elements without anything of importance are removed from it.
 
 Parsing takes time in line with a page's length, however broken or deeply nested it is.
 
@@ -202,12 +203,12 @@ def _layouts(blocks: list[Block]) -> dict[int, int]:
     return {parent: _hash(" ".join(labels)) for parent, labels in children.items()}
 
 
-_BLOCK = {"place": pa.int64(), "layout": pa.int64(), "article": pa.bool_(), "text": pa.string()}
+_BLOCK = {"place": pa.int64(), "parent": pa.int64(), "layout": pa.int64(), "article": pa.bool_(), "text": pa.string()}
 _TEXT = {"text": pa.int64(), "size": pa.int64()}
 
 
 def page_blocks(pages: DataFrame, page_id: str, url: str, html: str) -> DataFrame:
-    """``page_id``, ``url``, ``host`` and ``blocks`` of text with their ``place``, ``layout`` (the parent's children) and whether in an ``article``.
+    """``page_id``, ``url``, ``host`` and ``blocks`` of text with their ``place``, its ``parent``, ``layout`` (the parent's children) and whether in an ``article``.
 
     For comparing pages, ``page`` is a hash of all texts, ``texts`` has each text's hash and
     size, and ``heads`` the longest texts: two pages with COPY_SHARE of their texts in common
@@ -229,39 +230,51 @@ def page_blocks(pages: DataFrame, page_id: str, url: str, html: str) -> DataFram
                     heads.append(text)
                     longer -= size
                 rows.append((_hash("\n".join(x.text for x in found)), heads, [{"text": text, "size": -size} for size, text in texts],
-                             [{"place": x.place, "layout": layouts[x.parent], "article": x.article, "text": x.text} for x in found]))
+                             [{"place": x.place, "parent": x.parent, "layout": layouts[x.parent], "article": x.article, "text": x.text} for x in found]))
             yield pa.RecordBatch.from_arrays([*(part.column(x) for x in ("page_id", "url", "host")), *(pa.array(x, t) for x, t in zip(zip(*rows), schema.types))], ["page_id", "url", "host", *schema.names])
 
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), url_host(F.col(url)).alias("host"), F.col(html).alias("html"))
     return rows.mapInArrow(parsed, f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, host string, page long, heads array<long>, "
-                                   "texts array<struct<text: long, size: long>>, blocks array<struct<place: long, layout: long, article: boolean, text: string>>")
+                                   "texts array<struct<text: long, size: long>>, blocks array<struct<place: long, parent: long, layout: long, article: boolean, text: string>>")
 
 
 def page_copies(blocks: DataFrame) -> DataFrame:
     """``host``, ``page`` and ``original``, for every page that is a near copy of another of its host, the one of these with the least hash."""
-    heads = blocks.groupBy("host", "page").agg(F.first("heads").alias("heads"), F.first("texts").alias("texts")).withColumn("head", F.explode("heads")).drop("heads")
-    least = heads.groupBy("host", "head").agg(F.min("page").alias("original"), F.min_by("texts", "page").alias("others"))
+    heads = blocks.select("host", "page", F.explode("heads").alias("head"))
+    least = heads.groupBy("host", "head").agg(F.min("page").alias("original"), F.max("page").alias("last")).where("original < last")
+    alike = heads.join(least, ["host", "head"]).where("page != original").select("host", "page", "original").distinct()
+    texts = blocks.groupBy("host", "page").agg(F.first("texts").alias("texts"))  # only those of pages that share a head are compared
+    both = alike.join(texts, ["host", "page"]).join(texts.select("host", F.col("page").alias("original"), F.col("texts").alias("others")), ["host", "original"])
     size = lambda texts: F.aggregate(texts, F.lit(0).cast("long"), lambda n, x: n + x["size"])
     shared = size(F.array_intersect("texts", "others"))
-    near = heads.join(least, ["host", "head"]).where((F.col("page") != F.col("original")) & (shared >= COPY_SHARE * (size(F.col("texts")) + size(F.col("others")) - shared)))
+    near = both.where(shared >= COPY_SHARE * (size(F.col("texts")) + size(F.col("others")) - shared))
     return near.groupBy("host", "page").agg(F.min("original").alias("original"))
 
 
 def importance(blocks: DataFrame) -> DataFrame:
-    """``host``, ``place``, ``pages`` and ``importance`` of every node; equal pages of a host, and near copies, count as one."""
-    nodes = blocks.select("host", "page", F.explode("blocks").alias("b")).select("host", "page", "b.place", "b.layout", F.xxhash64("b.text").alias("text")).distinct()
-    nodes = nodes.join(page_copies(blocks), ["host", "page"], "left").withColumn("page", F.coalesce("original", "page"))
-    pages = nodes.select("host", "place", "page").distinct().groupBy("host", "place").agg(F.count("*").alias("pages"))
+    """``host``, ``place``, ``parent``, ``pages`` and ``importance`` of every node; of equal pages of a host, and of near copies, one counts."""
+    nodes = F.transform("blocks", lambda b: F.struct(b["place"].alias("place"), b["parent"].alias("parent"), b["layout"].alias("layout"), F.xxhash64(b["text"]).alias("text")))
+    pages = blocks.groupBy("host", "page").agg(F.min(nodes).alias("nodes")).join(page_copies(blocks), ["host", "page"], "left_anti")
+    facts = F.flatten(F.transform("nodes", lambda n: F.array(*(F.struct(n["place"].alias("place"), F.lit(x).alias("kind"), n[x].alias("value")) for x in ("parent", "text", "layout")))))
+    counts = pages.select("host", F.explode(F.array_distinct(facts)).alias("fact")).groupBy("host", "fact.place", "fact.kind", "fact.value").agg(F.count("*").alias("c"))
+    of = lambda kind, value: F.when(F.col("kind") == kind, value)
+    c = F.col("c")
     # A text on c of m pages is spread evenly over the c: its entropy to base m is log c / log m.
-    texts = nodes.select("host", "place", "text", "page").distinct().groupBy("host", "place", "text").agg(F.count("*").alias("c"))
-    texts = texts.groupBy("host", "place").agg(F.avg(F.log("c")).alias("spread"))
-    layouts = nodes.select("host", "place", "layout", "page").distinct().groupBy("host", "place", "layout").agg(F.count("*").alias("c"))
-    layouts = layouts.groupBy("host", "place").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("c")).alias("clogc"))
-    both = pages.join(texts, ["host", "place"]).join(layouts, ["host", "place"])
+    both = counts.groupBy("host", "place").agg(F.max(of("parent", F.col("value"))).alias("parent"), F.sum(of("parent", c)).alias("pages"), F.avg(of("text", F.log(c))).alias("spread"),
+                                               F.sum(of("layout", c)).alias("n"), F.sum(of("layout", c * F.log(c))).alias("clogc"))
     content = 1 - F.col("spread") / F.log("pages")
     presentation = (F.log("n") - F.col("clogc") / F.col("n")) / F.log("pages")
     value = F.when(F.col("pages") > 1, CONTENT_SHARE * content + (1 - CONTENT_SHARE) * F.least(presentation, F.lit(1.0))).otherwise(1.0)
-    return both.select("host", "place", "pages", value.alias("importance"))
+    return both.select("host", "place", "parent", "pages", value.alias("importance"))
+
+
+def unimportant(nodes: DataFrame, least: float) -> DataFrame:
+    """``site`` and its places of less than the ``least`` importance: ``low`` all of them, ``bare`` those with nothing important beside or right below them."""
+    around = nodes.groupBy("host", F.col("parent").alias("element")).agg(F.max("importance").alias("most"))
+    beside, below = (around.select("host", F.col("element").alias(key), F.col("most").alias(name)) for key, name in (("parent", "beside"), ("place", "below")))
+    low = nodes.where(F.col("importance") < least).join(beside, ["host", "parent"]).join(below, ["host", "place"], "left")
+    bare = F.greatest("beside", "below") < least
+    return low.groupBy(F.col("host").alias("site")).agg(F.collect_list("place").alias("low"), F.collect_list(F.when(bare, F.col("place"))).alias("bare"))
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", least: float = LEAST_IMPORTANCE) -> DataFrame:
@@ -273,8 +286,8 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
     """
     spark = pages.sparkSession
     blocks = materialize(page_blocks(pages, page_id, url, html), new_run_dir(spark, "style_tree"))
-    low = importance(blocks.where(~F.exists("blocks", lambda b: b["article"]))).where(F.col("importance") < least).groupBy(F.col("host").alias("site")).agg(F.collect_set("place").alias("low"))
-    low = materialize(low, new_run_dir(spark, "style_tree"))
+    low = materialize(unimportant(materialize(importance(blocks), new_run_dir(spark, "style_tree")), least), new_run_dir(spark, "style_tree"))
     found = blocks.join(low, F.col("host") == F.col("site"), "left")
-    kept = F.filter("blocks", lambda b: b["article"] | ~F.coalesce(F.array_contains(F.col("low"), b["place"]), F.lit(False)))
+    left_out = lambda b: F.when(b["article"], F.array_contains("bare", b["place"])).otherwise(F.array_contains("low", b["place"]))
+    kept = F.filter("blocks", lambda b: ~F.coalesce(left_out(b), F.lit(False)))
     return found.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))

@@ -61,6 +61,11 @@ def test_edited_copies_keep_their_text(spark, holder):
     assert texts(spark, rows[:2]) == [(i, "\n".join([title, *x])) for i, (title, x) in enumerate(versions[:2])]
 
 
+def test_what_a_site_repeats_in_its_marked_articles(spark):
+    page = lambda i: f"<body><article><h2>Results</h2><p>Text {i}</p><div class=x><p>Follow us for more</p><p>Call us</p></div><p>End {i}</p></article></body>"
+    assert texts(spark, [(i, f"http://a.org/{i}", page(i)) for i in range(8)]) == [(i, f"Results\nText {i}\nEnd {i}") for i in range(8)]
+
+
 @pytest.mark.parametrize("part", ["<a ", "<a '", '<a ">" ', "<div>x", "<p>x</b>", "<!", "<!-- ", "<script", "</script", "<b class=ad>x", "<div><article>x", "<", "&amp", '<a href="', "<ul><li>x", "<x y='>'"])
 @pytest.mark.parametrize("end", ["", ">", "</div>"])
 def test_time_grows_with_length_alone(part, end):
