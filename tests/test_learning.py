@@ -1,6 +1,7 @@
 """Learned labels and approximate profiles against exact computations."""
 
 import os
+import re
 
 import pytest
 
@@ -109,3 +110,25 @@ def test_funding_median_is_the_lower_middle(spark, base):
     got = {(r.funder, r.year): (r.n_funds, r.total_pounds, r.median_pounds)
            for r in analytics.funding_by_funder_year(spark, base).collect()}
     assert got == want
+
+
+def test_labels_are_scored_without_a_row_per_pair(spark):
+    from grantscape.operators import naive_bayes as nb
+
+    own = {0: ("wind", "farm"), 1: ("wind", "sea"), 2: ("gene", "cell"), 3: ("gene", "farm"), 4: ("sea",), 5: ("cell", "gene")}
+    labels = {0: "energy", 1: "energy", 2: "biology", 3: "biology", 4: "ocean", 5: "biology"}
+    terms = spark.createDataFrame([(d, t) for d, words in own.items() for t in words], "doc long, term string")
+    names = spark.createDataFrame([("energy", "Wind energy"), ("biology", "Gene biology"), ("ocean", "The sea")], "label string, name string")
+    model = nb.train(terms, spark.createDataFrame([(d, x, 1.0) for d, x in labels.items()], "doc long, label string, weight double"), names)
+    expected = {}
+    for doc, words in own.items():
+        scores = {}
+        for label in set(labels.values()):
+            said = [r for r in model.weights.collect() if r.label == label and r.term in words]
+            if said:
+                scores[label] = sum(r.w for r in said if r.kind == "name") + model.learned_weight * max((r.w for r in said if r.kind == "learned"), default=0.0)
+        expected |= {(doc, x): pytest.approx(s) for x, s in scores.items() if s > 0 and s >= model.ratio * max(scores.values())}
+    found = nb.predict(model, terms)
+    assert {(r.doc, r.label): r.score for r in found.collect()} == expected
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(doc#\d+L?, label#", plan)  # only chosen labels are rows
