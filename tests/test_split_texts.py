@@ -1,6 +1,8 @@
 """What annotation jobs keep of a text between their steps, on a text made up for the test."""
 
+from grantscape.operators import vectors
 from grantscape.operators.tokens import project_documents
+from grantscape.plans import annotate
 from grantscape.plans.annotate import text_inputs
 
 
@@ -14,3 +16,30 @@ def test_a_text_is_kept_as_one_row(spark, monkeypatch):
     assert [df.count() for df in kept] == [1] and project_documents(projects).count() == 2
     assert [(r.id, r.pos, r.token, r.lower, r.is_word) for r in tokens.orderBy("pos").collect()] == [
         ("a", 0, "Soil", "soil", True), ("a", 1, "Water", "water", True), ("a", 2, ",", ",", False), ("a", 3, "and", "and", True), ("a", 4, "soil", "soil", True), ("a", 5, ".", ".", False)]
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_text_has_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(annotate, "MAX_TOKENS", 10, raising=False)
+    projects = spark.createDataFrame([(str(i), "Soil", "Water and soil.") for i in range(60)], "project_id string, title string, abstract_text string")
+    tokens = text_inputs(spark, "", projects).tokens
+    stops = spark.createDataFrame([("and",)], "term string")
+    assert tokens.rdd.getNumPartitions() == vectors.kept_terms(tokens, stops.hint("broadcast")).rdd.getNumPartitions() == 30
+    assert tokens.count() == 300
+
+
+def test_term_vectors_are_not_sorted(spark):
+    terms = spark.createDataFrame([("a", 0, "soil")], "id string, pos int, lower string")
+    known = spark.createDataFrame([("soil", [1.0, 2.0])], "term string, vector array<double>")
+    pooled = spark.createDataFrame([("a", [1.0, 2.0])], "id string, vector array<double>")
+    found = vectors.vector_keyphrases(terms, known.hint("broadcast"), pooled.hint("merge"), dim=2)
+    # Below the join of terms and documents, no term has its vector yet.
+    lines = plan(found).splitlines()
+    at = next(i for i, x in enumerate(lines) if "SortMergeJoin [id" in x)
+    depth = lines[at].index("SortMergeJoin")
+    below = [x for x in lines[at + 1:] if len(x) > depth and not x[:depth].strip(" :|")]
+    assert below and not any("BroadcastHashJoin" in x for x in below)
+    assert [tuple(r) for r in found.collect()] == [("a", ["soil"])]
