@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from grantscape.llm.texts import slices
 from grantscape.operators.graphs import components
+from grantscape.sources.tables import broadcast_if_small
 from grantscape.storage import materialize, new_run_dir
 
 SHINGLE_WORDS = 3
@@ -30,6 +31,8 @@ MAX_BITS = 3
 SEED = 42
 #: Fingerprints compared with as many others at once.
 BLOCK = 4096
+#: Longer lists of ids meet the texts by shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
 SEGMENTS, SEGMENT_BITS = 8, 8
 
@@ -222,8 +225,11 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     Of rows that share this id, one stays.  Rows without an id can't be told apart and stay.
     """
-    found = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
-    chosen = found.where("doc_id = component_id").groupBy("doc_id").count()
-    chosen = materialize(chosen, new_run_dir(docs.sparkSession, "near_duplicates")).withColumnRenamed("doc_id", "_chosen")
-    same = lambda rows: docs.join(rows, docs[doc_id] == rows["_chosen"], "left_semi")
-    return same(chosen.where("count = 1")).union(same(chosen.where("count > 1")).dropDuplicates([doc_id])).union(docs.where(F.col(doc_id).isNull()))
+    found = near_duplicates(docs, doc_id, text, shingle_words, max_bits).where("doc_id is not null")
+    chosen = found.groupBy(F.col("doc_id").alias("_listed")).agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("n")).where("n != 1")
+    chosen = materialize(chosen, new_run_dir(docs.sparkSession, "near_duplicates"))
+    # What goes is a short list next to what stays, so whole texts seldom have to be shuffled to meet it.
+    listed = lambda rows: broadcast_if_small(rows.select("_listed"), MAX_BROADCAST_IDS)
+    once = docs.join(listed(chosen), docs[doc_id] == F.col("_listed"), "left_anti")
+    repeated = docs.join(listed(chosen.where("n > 1")), docs[doc_id] == F.col("_listed"), "left_semi")
+    return once.union(repeated.dropDuplicates([doc_id]))

@@ -83,3 +83,15 @@ def test_groups_of_documents(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == [] == keep_one_per_group(docs).collect()
+
+
+def test_texts_stay_where_they_are(spark):
+    """A short list of ids reaches the texts, also where Spark would not broadcast by itself."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_one_per_group(spark.createDataFrame([(1, "a b"), (2, "a b"), (3, "c d e f")], "doc_id long, text string"))
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
