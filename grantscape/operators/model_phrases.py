@@ -36,8 +36,10 @@ def closest_phrases(docs: DataFrame, phrases: DataFrame, encoded: DataFrame, k:
     length is.  Scores are rounded to nine decimals, so they don't hang on the order of sums.
     """
     vector_size(encoded)
-    own = docs.join(encoded, "text").select("id", F.col("vector").alias("whole"))
-    pairs = phrases.join(encoded.withColumnRenamed("text", "phrase"), "phrase").join(own, "id").select("id", "phrase", "vector", "whole")
+    # Each join hashes its side without phrase vectors, the smaller one: sorting would write all vectors to disk.
+    hashed = lambda rows: rows.hint("shuffle_hash")
+    own = encoded.join(hashed(docs), "text").select("id", F.col("vector").alias("whole"))
+    pairs = encoded.withColumnRenamed("text", "phrase").join(hashed(phrases), "phrase").join(hashed(own), "id").select("id", "phrase", "vector", "whole")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 4096) for b in batches for at in range(0, b.num_rows, 4096)):

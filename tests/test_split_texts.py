@@ -1,6 +1,6 @@
 """What annotation jobs keep of a text between their steps, on a text made up for the test."""
 
-from grantscape.operators import vectors
+from grantscape.operators import model_phrases, vectors
 from grantscape.operators.tokens import project_documents
 from grantscape.plans import annotate
 from grantscape.plans.annotate import text_inputs
@@ -43,3 +43,17 @@ def test_term_vectors_are_not_sorted(spark):
     below = [x for x in lines[at + 1:] if len(x) > depth and not x[:depth].strip(" :|")]
     assert below and not any("BroadcastHashJoin" in x for x in below)
     assert [tuple(r) for r in found.collect()] == [("a", ["soil"])]
+
+
+def test_phrase_vectors_are_not_sorted(spark):
+    docs = spark.createDataFrame([("a", "Soil")], "id string, text string")
+    phrases = spark.createDataFrame([("a", "soil"), ("a", "sand")], "id string, phrase string")
+    encoded = spark.createDataFrame([("Soil", [1.0, 0.0]), ("soil", [1.0, 0.1]), ("sand", [0.0, 1.0])], "text string, vector array<double>")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = model_phrases.closest_phrases(docs, phrases, encoded)
+        assert "SortMergeJoin" not in plan(found)
+        assert [tuple(r) for r in found.collect()] == [("a", ["soil", "sand"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
