@@ -27,7 +27,7 @@ def test_more_text_has_more_partitions(spark, monkeypatch):
     projects = spark.createDataFrame([(str(i), "Soil", "Water and soil.") for i in range(60)], "project_id string, title string, abstract_text string")
     tokens = text_inputs(spark, "", projects).tokens
     stops = spark.createDataFrame([("and",)], "term string")
-    assert tokens.rdd.getNumPartitions() == vectors.kept_terms(tokens, stops.hint("broadcast")).rdd.getNumPartitions() == 30
+    assert tokens.rdd.getNumPartitions() == vectors.kept_terms(tokens, stops.hint("broadcast"), dealt=True).rdd.getNumPartitions() == 30
     assert tokens.count() == 300
 
 
