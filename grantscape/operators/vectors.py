annotate_corpus: keep dot products in compiled code

Symptom: vector keyphrases took most of the CPU time of annotate_corpus, far more than their arithmetic needs.
Evidence: dot products written out for each of 64 values made generated methods of 23,650 and 53,259 bytes; the JVM only interprets methods over 8,000.
Fix: a dot product is one aggregate over both arrays, added up in the same order, so its code no longer grows with the vectors.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5023 -> 3143 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 707 -> 707 MB; at 6 GB of input CPU 25994 -> 14967 s, shuffle 10.70 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.82 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 5049 -> 2931 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -63,16 +63,28 @@ def zero_vector(dim: int = DIM) -> Column:
     return F.array(*[F.lit(0.0) for _ in range(dim)])
 
 
-def dot(a: str, b: str, dim: int = DIM) -> Column:
-    """Dot product of two array columns, written per dimension (runs in generated code)."""
+def dot(a: str, b: str) -> Column:
+    """Dot product of two array columns, added up from the first value; a missing value or vector counts as zeros.
+
+    Its code is as long for any number of values. Written out per value, a few dot products in
+    one step make a method that the JVM never compiles.
+    """
+    zero = F.lit(0.0)
+    products = F.zip_with(F.col(a).cast("array<double>"), F.col(b).cast("array<double>"),
+                          lambda x, y: F.coalesce(x, zero) * F.coalesce(y, zero))
+    return F.coalesce(F.aggregate(products, zero, lambda total, x: total + x), zero)
+
+
+def _dot_of_first(a: str, b: str, dim: int) -> Column:
+    """Dot product of the first ``dim`` values, which both arrays must have, written out per value."""
     return sum((_vec(a, i) * _vec(b, i) for i in range(1, dim)), _vec(a, 0) * _vec(b, 0))
 
 
 def cosine(a: str, b: str, dim: int = DIM) -> Column:
-    """Cosine of two vectors; 0 when either is all zeros."""
-    na = F.sqrt(dot(a, a, dim))
-    nb = F.sqrt(dot(b, b, dim))
-    return F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(dot(a, b, dim) / (na * nb))
+    """Cosine of the first ``dim`` values of two vectors; 0 when either is all zeros."""
+    na = F.sqrt(_dot_of_first(a, a, dim))
+    nb = F.sqrt(_dot_of_first(b, b, dim))
+    return F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(_dot_of_first(a, b, dim) / (na * nb))
 
 
 def vector_keyphrases(terms: DataFrame, vectors: DataFrame, doc_vectors: DataFrame, k: int = 5,
@@ -85,22 +97,22 @@ def vector_keyphrases(terms: DataFrame, vectors: DataFrame, doc_vectors: DataFra
     term's dot product with the document vector, its squared norm, and the dot
     products of neighbouring terms.  The first two are computed once per distinct
     document and term.  Only numbers stay in the rows, which keep their partitioning
-    by document throughout.
+    by document throughout.  ``dim`` has no effect; it stays for callers that pass it.
     """
     if max_len not in (1, 2, 3):
         raise ValueError("max_len must be 1, 2 or 3")
     v = vectors.select(F.col("term").alias("lower"), F.col("vector").alias("v"))
-    dv = doc_vectors.select("id", F.col("vector").alias("dv"), F.sqrt(dot("vector", "vector", dim)).alias("dnorm"))
+    dv = doc_vectors.select("id", F.col("vector").alias("dv"), F.sqrt(dot("vector", "vector")).alias("dnorm"))
     w = Window.partitionBy("id").orderBy("pos")
     # Terms meet their document first, as that join sorts them: their vectors would be sorted with them.
     per_term = terms.groupBy("id", "lower").agg(F.collect_list("pos").alias("places")).join(dv, "id").join(v, "lower", "left")
-    t = per_term.select("id", "lower", "places", "dnorm", dot("v", "dv", dim).alias("p"), dot("v", "v", dim).alias("q"))
+    t = per_term.select("id", "lower", "places", "dnorm", dot("v", "dv").alias("p"), dot("v", "v").alias("q"))
     t = t.select("id", "lower", "dnorm", "p", "q", F.explode("places").alias("pos"))
     t = t.select("*", *(F.lead(c, j).over(w).alias(f"{a}{j}") for j in range(1, max_len) for a, c in (("l", "lower"), ("p", "p"), ("q", "q"))))
     if max_len > 1:
         t = t.join(v, "lower", "left")
         for j in range(1, max_len):
-            t = t.join(v.select(F.col("lower").alias(f"l{j}"), F.col("v").alias("nv")), f"l{j}", "left").withColumn(f"r{j}", dot("v", "nv", dim)).drop("nv")
+            t = t.join(v.select(F.col("lower").alias(f"l{j}"), F.col("v").alias("nv")), f"l{j}", "left").withColumn(f"r{j}", dot("v", "nv")).drop("nv")
         t = t.drop("v").withColumn("r1n", F.coalesce(F.lead("r1").over(w), F.lit(0.0)))
     grams = [F.struct(F.col("lower").alias("phrase"), F.col("p").alias("dp"), F.col("q").alias("nn"))]
     if max_len >= 2:

@@ -238,3 +238,24 @@ def test_vector_keyphrases_move_a_document_once(spark):
     known = F.broadcast(spark.createDataFrame([("solar", [1.0, 0.0]), ("wind", [0.5, 1.0])], "term string, vector array<float>"))
     # once for the document's vector, once for its phrases
     assert _row_shuffles(vectors.vector_keyphrases(terms, known, vectors.pooled_vectors(terms, known, dim=2), dim=2)) <= 2
+
+
+def test_dot_product_adds_up_from_the_first_value_and_counts_gaps_as_zeros(spark):
+    rows = [([0.1, 0.2, 0.3], [0.3, 0.2, 0.1]), ([1.0, None, 2.0], [4.0, 5.0, None]), (None, [1.0, 1.0, 1.0]), (None, None)]
+    got = spark.createDataFrame(rows, "a array<double>, b array<double>").select(vectors.dot("a", "b")).collect()
+    assert [r[0] for r in got] == [0.1 * 0.3 + 0.2 * 0.2 + 0.3 * 0.1, 4.0, 0.0, 0.0]
+
+
+def test_vector_keyphrases_run_in_methods_that_the_jvm_compiles(spark, capsys):
+    size = 64
+    terms = spark.createDataFrame([("a", 0, "soil"), ("a", 1, "sand")], "id string, pos int, lower string")
+    known = F.broadcast(spark.createDataFrame([("soil", [1.0] * size), ("sand", [0.5] * size)], "term string, vector array<float>"))
+    whole = spark.createDataFrame([("a", [1.5] * size)], "id string, vector array<double>")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        vectors.vector_keyphrases(terms, known, whole, dim=size).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; longer methods are interpreted
