@@ -39,7 +39,8 @@ def closest_phrases(docs: DataFrame, phrases: DataFrame, encoded: DataFrame, k:
     # Each join hashes its side without phrase vectors, the smaller one: sorting would write all vectors to disk.
     hashed = lambda rows: rows.hint("shuffle_hash")
     own = encoded.join(hashed(docs), "text").select("id", F.col("vector").alias("whole"))
-    pairs = encoded.withColumnRenamed("text", "phrase").join(hashed(phrases), "phrase").join(hashed(own), "id").select("id", "phrase", "vector", "whole")
+    # Phrases take the name ``text``: were it the other way round, all vectors would be shuffled again for them.
+    pairs = encoded.join(hashed(phrases.withColumnRenamed("phrase", "text")), "text").join(hashed(own), "id").select("id", F.col("text").alias("phrase"), "vector", "whole")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 4096) for b in batches for at in range(0, b.num_rows, 4096)):

@@ -57,3 +57,19 @@ def test_phrase_vectors_are_not_sorted(spark):
         assert [tuple(r) for r in found.collect()] == [("a", ["soil", "sand"])]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_encoded_vectors_are_shuffled_once(spark):
+    docs = spark.createDataFrame([("a", "Soil"), ("b", None), ("c", "sand")], "id string, text string")
+    phrases = spark.createDataFrame([("a", "soil"), ("a", "sand"), ("c", "sand")], "id string, phrase string")
+    encoded = spark.createDataFrame([("Soil", [1.0, 0.0]), ("soil", [1.0, 0.1]), ("sand", [0.0, 1.0])], "text string, vector array<double>")
+    before = {x: spark.conf.get(x) for x in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = model_phrases.closest_phrases(docs, phrases, encoded)
+        assert "ReusedExchange" in plan(found)
+        assert sorted(tuple(r) for r in found.collect()) == [("a", ["soil", "sand"]), ("c", ["sand"])]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
