annotate_vector_keyphrases: work keyphrases out once

Symptom: annotate_vector_keyphrases uses far more CPU time than its work needs.
Evidence: over ten times the sf0.1 tables, two stages did the same work, with 103 and 77 s of JVM CPU: sorting by project id first samples the rows, then reads them again.
Fix: the keyphrases are stored before they are sorted into batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4063 -> 1189 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.50 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 707 -> 707 MB; at 6 GB of input CPU 22145 -> 5350 s, shuffle 3.30 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.92 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 3987 -> 1204 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.50 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -174,7 +174,8 @@ def annotate_vector_keyphrases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five phrases closest to each project's vector, saved in batches of 100 by project id."""
     table = vector_keyphrase_table(text_inputs(spark, base_dir))
     path = storage.new_run_dir(spark, "annotate_vector_keyphrases") + "/keybert_keywords"
-    write_batches(assign_batches(table, "project_id"), path)
+    # Sorting by id reads its rows twice, so they are worked out before it.
+    write_batches(assign_batches(storage.checkpointed(table), "project_id"), path)
     return spark.read.parquet(path).select("project_id", "keybert_keywords")
 
 

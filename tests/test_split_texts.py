@@ -1,5 +1,7 @@
 """What annotation jobs keep of a text between their steps, on a text made up for the test."""
 
+from pyspark.sql import functions as F
+
 from grantscape.operators import model_phrases, vectors
 from grantscape.operators.tokens import project_documents
 from grantscape.plans import annotate
@@ -73,3 +75,19 @@ def test_encoded_vectors_are_shuffled_once(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_vector_keyphrases_are_worked_out_once(spark, monkeypatch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def phrases(i):
+        worked_out.add(1)
+        return [f"phrase {i}"]
+
+    table = spark.range(0, 250, 1, 4).select(F.format_string("%03d", "id").alias("project_id"), phrases("id").alias("keybert_keywords"))
+    monkeypatch.setattr(annotate, "text_inputs", lambda *_: None)
+    monkeypatch.setattr(annotate, "vector_keyphrase_table", lambda _: table)
+    found = {r.project_id: r.keybert_keywords for r in annotate.annotate_vector_keyphrases(spark, "").collect()}
+    assert found == {f"{i:03}": [f"phrase {i}"] for i in range(250)}
+    assert worked_out.value == 250
